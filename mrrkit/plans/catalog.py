@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mrrkit.operators import anomalies, checks, quality
 from mrrkit.plans.models import RevenueModels
 
 
@@ -88,3 +89,129 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled segment retention."""
     return _models(spark, source_dir).cohort_report
+
+
+def not_null_failures(spark: SparkSession, source_dir: str, table: str = "clean_subscriptions",
+                      column: str = "start_date") -> DataFrame:
+    """Rows of a staged table or model where a column is null."""
+    return quality.not_null_failures(_models(spark, source_dir).tables()[table], column)
+
+
+def unique_failures(spark: SparkSession, source_dir: str, table: str = "clean_orders",
+                    column: str = "order_id") -> DataFrame:
+    """Values of a column held by more than one row."""
+    return quality.unique_failures(_models(spark, source_dir).tables()[table], column)
+
+
+def accepted_values_failures(spark: SparkSession, source_dir: str, table: str = "clean_subscriptions",
+                             column: str = "plan_name", values: tuple = ("pro", "starter")) -> DataFrame:
+    """Values of a column outside an accepted list."""
+    return quality.accepted_values_failures(_models(spark, source_dir).tables()[table], column, list(values))
+
+
+def run_data_tests(spark: SparkSession, source_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """All 36 declared checks over the staged tables and models, one row per check.
+
+    With ``fail_on_error`` the report is collected (36 rows) and the call raises
+    when a check of severity error fails; warnings never fail.
+    """
+    models = _models(spark, source_dir).materialize_schedule()
+    report = quality.data_test_report(models.tables())
+    if fail_on_error:
+        quality.raise_on_errors([r.asDict() for r in report.collect()])
+    return report
+
+
+def source_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of known raw-data problems."""
+    m = _models(spark, source_dir)
+    s = m.sources
+    return anomalies.source_anomalies(s.checkouts, s.subscriptions, s.app_users, m.orders)
+
+
+def duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that arrive more than once."""
+    m = _models(spark, source_dir)
+    return anomalies.duplicate_orders(m.sources.checkouts, m.orders)
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that reach no subscription or user."""
+    m = _models(spark, source_dir)
+    return anomalies.orphan_orders(m.orders, m.subscriptions, m.users)
+
+
+def metadata_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ways in which the checkout metadata deviates from the expected JSON."""
+    return anomalies.metadata_anomalies(_models(spark, source_dir).sources.checkouts)
+
+
+def overlapping_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer-months covered by more than one order."""
+    return anomalies.overlapping_subscriptions(_models(spark, source_dir).schedule)
+
+
+def schedule_rounding_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose instalments do not add up to their net revenue."""
+    return anomalies.schedule_rounding_residuals(_models(spark, source_dir).order_revenue)
+
+
+def plan_label_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose bridge plan label is not their latest plan."""
+    m = _models(spark, source_dir)
+    return anomalies.plan_label_mismatch(m.movements, m.schedule)
+
+
+def term_length_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions whose term is not twelve months."""
+    return anomalies.term_length_anomalies(_models(spark, source_dir).subscriptions)
+
+
+def exchange_rate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with an exchange rate far from their currency-month median."""
+    return anomalies.exchange_rate_outliers(_models(spark, source_dir).orders)
+
+
+def negative_mrr_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer-months with negative MRR."""
+    m = _models(spark, source_dir)
+    return anomalies.negative_mrr_rows(m.customer_month, m.spine)
+
+
+def country_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country spellings after standardisation, with users and MRR."""
+    m = _models(spark, source_dir)
+    return anomalies.country_values_report(m.users, m.customer_bridge, m.sources.country_aliases)
+
+
+def users_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who never produced scheduled revenue."""
+    m = _models(spark, source_dir)
+    return anomalies.users_without_revenue(m.users, m.customer_cohorts)
+
+
+def bridge_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance and continuity of each bridge month."""
+    return checks.bridge_invariants(_models(spark, source_dir).monthly_bridge)
+
+
+def bridge_closure_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do all flows net to zero and does the bridge close at zero?"""
+    return checks.bridge_closure_check(_models(spark, source_dir).monthly_bridge)
+
+
+def cohort_calendar_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort MRR by calendar month against the bridge."""
+    m = _models(spark, source_dir)
+    return checks.cohort_calendar_reconciliation(m.cohort_retention, m.monthly_bridge)
+
+
+def retention_percentage_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputed retention percentages."""
+    return checks.retention_percentage_check(_models(spark, source_dir).cohort_retention)
+
+
+def spine_gap_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar months missing from the spine."""
+    m = _models(spark, source_dir)
+    return checks.spine_gap_losses(m.spine, m.customer_month)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.functions.money import DEFAULT_TERM_MONTHS
 from mrrkit.operators import cohorts, marts, movements, revenue, staging
+from mrrkit.session import shared_dir
 from mrrkit.sources.raw import RawSources
 
 
@@ -25,6 +26,31 @@ class RevenueModels:
         if schedule is not None:
             self.__dict__["schedule"] = schedule
 
+    def materialize_schedule(self) -> "RevenueModels":
+        """Checkpoint the schedule into the shared folder so that every later model reads it once.
+
+        Used by jobs that build many models from one schedule; the checkpoint
+        also cuts the lineage, so a lost executor recomputes from the stored
+        schedule rather than from the raw sources.
+        """
+        spark = self.sources.checkouts.sparkSession
+        shared_dir(spark)
+        self.__dict__["schedule"] = self.schedule.checkpoint(eager=True)
+        for name in ("spine", "customer_month", "movements", "movements_row_grain", "monthly_bridge",
+                     "customer_bridge", "customer_cohorts", "segments", "cohort_retention", "cohort_report"):
+            self.__dict__.pop(name, None)
+        return self
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every staged table and model by name."""
+        return {
+            "clean_orders": self.orders, "clean_subscriptions": self.subscriptions, "clean_users": self.users,
+            "order_revenue": self.order_revenue, "revenue_schedule": self.schedule, "mrr_movements": self.movements,
+            "segment_retention": self.segments, "monthly_bridge": self.monthly_bridge,
+            "customer_bridge": self.customer_bridge, "cohort_retention": self.cohort_retention,
+            "cohort_report": self.cohort_report,
+        }
+
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, term_months: int = DEFAULT_TERM_MONTHS) -> "RevenueModels":
         return cls(RawSources.load(spark, source_dir), term_months)
