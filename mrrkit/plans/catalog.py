@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import anomalies, checks, quality
+from mrrkit.operators import anomalies, checks, quality, reports
 from mrrkit.plans.models import RevenueModels
 
 
@@ -215,3 +215,67 @@ def spine_gap_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar months missing from the spine."""
     m = _models(spark, source_dir)
     return checks.spine_gap_losses(m.spine, m.customer_month)
+
+
+def _sliced(spark: SparkSession, source_dir: str, years, plans, countries) -> DataFrame:
+    return reports.slice_report(_models(spark, source_dir).customer_bridge, years, plans, countries)
+
+
+def slice_report(spark: SparkSession, source_dir: str, years: list[str] | None = None,
+                 plans: list[str] | None = None, countries: list[str] | None = None) -> DataFrame:
+    """Customer bridge rows for a slice of years, plans and countries (default: everything)."""
+    return _sliced(spark, source_dir, years, plans, countries)
+
+
+def movement_kpis(spark: SparkSession, source_dir: str, years=None, plans=None, countries=None) -> DataFrame:
+    """Totals of the four flows and their customers for a slice."""
+    return reports.movement_kpis(_sliced(spark, source_dir, years, plans, countries))
+
+
+def mrr_trend(spark: SparkSession, source_dir: str, years=None, plans=None, countries=None) -> DataFrame:
+    """Closing MRR per month with peak and low flags for a slice."""
+    return reports.mrr_trend(_sliced(spark, source_dir, years, plans, countries))
+
+
+def mrr_by_plan(spark: SparkSession, source_dir: str, as_of: str | None = None, years=None, plans=None,
+                countries=None) -> DataFrame:
+    """Closing MRR and share per plan."""
+    return reports.mrr_by_segment(_sliced(spark, source_dir, years, plans, countries), "plan_name", as_of)
+
+
+def mrr_by_country(spark: SparkSession, source_dir: str, as_of: str | None = None, years=None, plans=None,
+                   countries=None) -> DataFrame:
+    """Closing MRR and share per country."""
+    return reports.mrr_by_segment(_sliced(spark, source_dir, years, plans, countries), "country", as_of)
+
+
+def mrr_waterfall(spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None,
+                  years=None, plans=None, countries=None) -> DataFrame:
+    """Six waterfall steps from opening to closing MRR."""
+    return reports.mrr_waterfall(_sliced(spark, source_dir, years, plans, countries), start, end)
+
+
+def movements_by_year(spark: SparkSession, source_dir: str, years=None, plans=None, countries=None) -> DataFrame:
+    """The four flows per calendar year."""
+    return reports.movements_by_year(_sliced(spark, source_dir, years, plans, countries))
+
+
+def customer_counts(spark: SparkSession, source_dir: str, dim: str = "country") -> DataFrame:
+    """Distinct customers behind each measure per month and segment."""
+    return reports.customer_counts(_models(spark, source_dir).customer_bridge, dim)
+
+
+def reactivations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New MRR from returning customers."""
+    return reports.reactivations(_models(spark, source_dir).movements)
+
+
+def arr_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ARR per month and plan."""
+    return reports.arr_by_month(_models(spark, source_dir).customer_bridge)
+
+
+def retention_matrix(spark: SparkSession, source_dir: str, years: list[int] | None = None,
+                     plans: list[str] | None = None, countries: list[str] | None = None) -> DataFrame:
+    """Cohort x age retention matrix for a slice."""
+    return reports.retention_matrix(_models(spark, source_dir).cohort_report, years, plans, countries)
