@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import anomalies, checks, quality, reports
+from mrrkit.operators import anomalies, checks, insights, quality, reports, retention
 from mrrkit.plans.models import RevenueModels
 
 
@@ -279,3 +279,105 @@ def retention_matrix(spark: SparkSession, source_dir: str, years: list[int] | No
                      plans: list[str] | None = None, countries: list[str] | None = None) -> DataFrame:
     """Cohort x age retention matrix for a slice."""
     return reports.retention_matrix(_models(spark, source_dir).cohort_report, years, plans, countries)
+
+
+def net_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing twelve-month net revenue retention."""
+    m = _models(spark, source_dir)
+    return retention.net_revenue_retention(m.customer_month, m.spine)
+
+
+def gross_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing twelve-month gross revenue retention."""
+    m = _models(spark, source_dir)
+    return retention.gross_revenue_retention(m.customer_month, m.spine)
+
+
+def plan_migrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan changes at renewal."""
+    return retention.plan_migrations(_models(spark, source_dir).schedule)
+
+
+def renewal_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renewals, changes and losses after each contract year."""
+    m = _models(spark, source_dir)
+    return retention.renewal_outcomes(m.customer_month, m.schedule)
+
+
+def upcoming_renewals(spark: SparkSession, source_dir: str, as_of: str = "2025-06-01",
+                      horizon_months: int = 3) -> DataFrame:
+    """Contract years ending soon, by MRR at stake."""
+    return retention.upcoming_renewals(_models(spark, source_dir).schedule, as_of, horizon_months)
+
+
+def churn_by_term_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost MRR by customer age."""
+    m = _models(spark, source_dir)
+    return retention.churn_by_term_age(m.movements, m.customer_cohorts)
+
+
+def cohort_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paying customers and logo retention per cohort and age."""
+    m = _models(spark, source_dir)
+    return retention.cohort_customer_counts(m.customer_month, m.customer_cohorts)
+
+
+def cumulative_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime revenue per cohort by age."""
+    m = _models(spark, source_dir)
+    return retention.cumulative_cohort_revenue(m.cohort_retention, m.customer_cohorts)
+
+
+def signup_to_cohort_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months from signup to first revenue."""
+    m = _models(spark, source_dir)
+    return retention.signup_to_cohort_gap(m.users, m.customer_cohorts)
+
+
+def customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per customer."""
+    m = _models(spark, source_dir)
+    return retention.customer_lifetime(m.customer_month, m.spine)
+
+
+def top_customers_by_mrr(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top customers by MRR per month."""
+    return insights.top_customers_by_mrr(_models(spark, source_dir).customer_month, k)
+
+
+def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concentration of MRR per month."""
+    return insights.revenue_concentration(_models(spark, source_dir).customer_month)
+
+
+def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings per currency and month."""
+    return insights.revenue_by_currency(_models(spark, source_dir).orders)
+
+
+def tax_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax per country and year."""
+    m = _models(spark, source_dir)
+    return insights.tax_by_country(m.orders, m.subscriptions, m.users)
+
+
+def deferred_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, recognised and deferred revenue per month."""
+    m = _models(spark, source_dir)
+    return insights.deferred_revenue(m.order_revenue, m.schedule)
+
+
+def seat_revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR per licence by plan and month."""
+    return insights.seat_revenue_by_plan(_models(spark, source_dir).schedule)
+
+
+def segment_mrr_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR per month, country and plan."""
+    return insights.segment_mrr_by_month(_models(spark, source_dir).schedule)
+
+
+def payment_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment lag behind contract start, by plan."""
+    m = _models(spark, source_dir)
+    return insights.payment_timing(m.orders, m.subscriptions)
