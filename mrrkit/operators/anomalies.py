@@ -13,7 +13,7 @@ from mrrkit.operators.marts import BRIDGE_CTES
 from mrrkit.operators.movements import MOVEMENT_CTES
 from mrrkit.operators.revenue import SCHEDULE_CTES, order_revenue
 from mrrkit.operators.sizing import broadcast_if_small
-from mrrkit.operators.sqlparts import with_ctes
+from mrrkit.operators.sqlparts import utc_day, with_ctes
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS, CLEAN_ORDERS_CTE, CLEAN_SUBSCRIPTIONS_CTE
 
 
@@ -310,9 +310,13 @@ def _jnum(key: str) -> str:
             f"THEN json_extract_string(checkout_metadata, '$.{key}') END AS DOUBLE)")
 
 
-METADATA_ANOMALIES_SQL = f"""
+def metadata_issues_sql(by_day: bool = False) -> str:
+    """Reference SQL of the metadata issue counts, optionally per UTC landing day."""
+    day = f"{utc_day('loaded_at')} AS loaded_day, " if by_day else ""
+    key = "loaded_day, " if by_day else ""
+    return f"""
 WITH flags AS (
-  SELECT checkout_metadata,
+  SELECT {day}checkout_metadata,
          COALESCE(CASE WHEN json_valid(checkout_metadata) THEN json_type(checkout_metadata) = 'OBJECT' END, false)
            AS ok,
          {_jt('currency')} AS t_currency, {_jt('exchange_rate')} AS t_rate, {_jt('tax_percentage')} AS t_tax,
@@ -322,19 +326,22 @@ WITH flags AS (
                    lambda k: json_type(checkout_metadata, '$."' || k || '"') IN ('OBJECT', 'ARRAY'))) END AS nested
   FROM checkouts),
 issues AS (
-  SELECT 'invalid_json' AS issue FROM flags WHERE NOT ok
-  UNION ALL SELECT 'missing_currency' FROM flags WHERE ok AND t_currency IS NULL
-  UNION ALL SELECT 'missing_exchange_rate' FROM flags WHERE ok AND t_rate IS NULL
-  UNION ALL SELECT 'null_exchange_rate' FROM flags WHERE ok AND t_rate = 'NULL'
-  UNION ALL SELECT 'quoted_exchange_rate' FROM flags WHERE ok AND t_rate = 'VARCHAR' AND n_rate IS NOT NULL
-  UNION ALL SELECT 'missing_tax' FROM flags WHERE ok AND t_tax IS NULL
-  UNION ALL SELECT 'null_tax' FROM flags WHERE ok AND t_tax = 'NULL'
-  UNION ALL SELECT 'quoted_tax' FROM flags WHERE ok AND t_tax = 'VARCHAR' AND n_tax IS NOT NULL
-  UNION ALL SELECT 'nested_fields' FROM flags WHERE ok AND nested
-  UNION ALL SELECT 'long_text' FROM flags WHERE ok AND length(checkout_metadata) > 1000)
-SELECT issue, count(*) AS rows FROM issues GROUP BY issue
+  SELECT {key}'invalid_json' AS issue FROM flags WHERE NOT ok
+  UNION ALL SELECT {key}'missing_currency' FROM flags WHERE ok AND t_currency IS NULL
+  UNION ALL SELECT {key}'missing_exchange_rate' FROM flags WHERE ok AND t_rate IS NULL
+  UNION ALL SELECT {key}'null_exchange_rate' FROM flags WHERE ok AND t_rate = 'NULL'
+  UNION ALL SELECT {key}'quoted_exchange_rate' FROM flags WHERE ok AND t_rate = 'VARCHAR' AND n_rate IS NOT NULL
+  UNION ALL SELECT {key}'missing_tax' FROM flags WHERE ok AND t_tax IS NULL
+  UNION ALL SELECT {key}'null_tax' FROM flags WHERE ok AND t_tax = 'NULL'
+  UNION ALL SELECT {key}'quoted_tax' FROM flags WHERE ok AND t_tax = 'VARCHAR' AND n_tax IS NOT NULL
+  UNION ALL SELECT {key}'nested_fields' FROM flags WHERE ok AND nested
+  UNION ALL SELECT {key}'long_text' FROM flags WHERE ok AND length(checkout_metadata) > 1000)
+SELECT {key}issue, count(*) AS rows FROM issues GROUP BY ALL
 """
 
+
+METADATA_ANOMALIES_SQL = metadata_issues_sql()
+
 OVERLAPPING_SUBSCRIPTIONS_SQL = with_ctes(SCHEDULE_CTES, select="""
 SELECT customer_id, reporting_month, count(*) AS schedule_rows, count(DISTINCT subscription_id) AS subscriptions,
        round(sum(COALESCE(monthly_mrr, 0)) * 100) / 100 AS mrr,

@@ -14,6 +14,10 @@ ORDER_REVENUE_COLUMNS = ["order_id", "subscription_id", "customer_id", "country"
                          "subscription_start_month", "subscription_end_month", "net_revenue_eur", "plan_name",
                          "number_of_licenses", "monthly_mrr"]
 
+SCHEDULE_DDL = ("customer_id string, subscription_id string, order_id string, country string, plan_name string, "
+                "number_of_licenses bigint, reporting_month date, subscription_start_month date, monthly_mrr double, "
+                "subscription_month_number bigint")
+
 SCHEDULE_COLUMNS = ["customer_id", "subscription_id", "order_id", "country", "plan_name", "number_of_licenses",
                     "reporting_month", "subscription_start_month", "monthly_mrr", "subscription_month_number"]
 

@@ -20,11 +20,13 @@ class RevenueModels:
     """Staged tables, schedule, movements, cohorts and marts for one input."""
 
     def __init__(self, sources: RawSources, term_months: int = DEFAULT_TERM_MONTHS,
-                 schedule: DataFrame | None = None):
+                 schedule: DataFrame | None = None, orders: DataFrame | None = None):
         self.sources = sources
         self.term_months = term_months
         if schedule is not None:
             self.__dict__["schedule"] = schedule
+        if orders is not None:
+            self.__dict__["orders"] = orders
 
     def materialize_schedule(self) -> "RevenueModels":
         """Checkpoint the schedule into the shared folder so that every later model reads it once.

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mrrkit.sources.schemas import USERS_TEXT_SCHEMA
+
 CORRUPT_COLUMN = "_corrupt_record"
 EXPORT_DATE_FORMAT = "dd-MM-yyyy"
 
@@ -55,3 +57,13 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read back an export with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return read_csv(spark, path, schema, keep_corrupt=False)
+
+
+def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The users source from a CSV export: six text columns, one row per data line, repeats kept."""
+    return read_csv(spark, path, USERS_TEXT_SCHEMA).select(*USERS_TEXT_SCHEMA.fieldNames())
+
+
+def count_unparsed(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Number of data lines of a CSV export that do not fit ``schema``."""
+    return unparsed_rows(read_csv(spark, path, schema).cache()).count()
