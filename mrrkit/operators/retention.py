@@ -293,3 +293,57 @@ FROM (SELECT m.*, s.month_index,
       WINDOW w AS (PARTITION BY m.customer_id ORDER BY s.month_index))
 GROUP BY customer_id
 """)
+
+
+def age_ratios(cohort_summary: DataFrame) -> DataFrame:
+    """Pooled age-to-age ratios f(a) = sum R(c, a+1) / sum R(c, a) over cohorts having both ages."""
+    r = cohort_summary.where(F.col("retained_mrr").isNotNull()).select(
+        "cohort_month", "month_number", cents("retained_mrr").alias("c"))
+    nxt = r.select("cohort_month", (F.col("month_number") - 1).alias("month_number"), F.col("c").alias("n"))
+    g = r.join(nxt, ["cohort_month", "month_number"]).groupBy("month_number").agg(
+        F.sum("c").alias("d"), F.sum("n").alias("u"))
+    return g.select(F.col("month_number").alias("age"),
+                    F.when(F.col("d") != 0, from_cents("u") / from_cents("d")).alias("ratio"))
+
+
+def retention_projection(cohort_summary: DataFrame, max_age: int = 35) -> DataFrame:
+    """Project each cohort's retained MRR past its last observed age with the pooled age-to-age ratios.
+
+    The ratio table has one row per age (bounded by ``max_age``), so it is
+    collected and applied to every cohort as a literal array; each cohort's
+    projection is a running product along that array, stopping at the first
+    age whose ratio is undefined.
+    """
+    ratios = {r["age"]: r["ratio"] for r in age_ratios(cohort_summary).where(F.col("age") < max_age).collect()}
+    factors = F.array(*[F.lit(ratios.get(a)).cast("double") for a in range(max_age)])
+    last = (cohort_summary.where(F.col("retained_mrr").isNotNull())
+            .groupBy("cohort_month").agg(F.max_by("retained_mrr", "month_number").alias("r_last"),
+                                         F.max("month_number").alias("last_age"))
+            .where(F.col("last_age") < max_age))
+    ages = last.select("cohort_month", "r_last", "last_age",
+                       F.explode(F.sequence(F.col("last_age") + 1, F.lit(max_age).cast("long"))).alias("month_number"))
+    span = F.slice(factors, (F.col("last_age") + 1).cast("int"), (F.col("month_number") - F.col("last_age")).cast("int"))
+    product = F.aggregate(span, F.col("r_last"), lambda acc, f: acc * f)
+    out = ages.select("cohort_month", F.col("month_number").cast("long").alias("month_number"),
+                      product.alias("projected_mrr"))
+    return out.where(F.col("projected_mrr").isNotNull())
+
+
+RETENTION_PROJECTION_SQL = with_ctes(ALL_CTES, select="""
+SELECT * FROM (
+  WITH RECURSIVE
+    r AS (SELECT cohort_month, month_number, retained_mrr FROM cohort_retention WHERE retained_mrr IS NOT NULL),
+    f AS (SELECT a.month_number AS age,
+                 CASE WHEN sum(a.retained_mrr) <> 0 THEN sum(b.retained_mrr) / sum(a.retained_mrr) END AS ratio
+          FROM r a JOIN r b ON b.cohort_month = a.cohort_month AND b.month_number = a.month_number + 1
+          GROUP BY a.month_number),
+    l AS (SELECT cohort_month, max(month_number) AS last_age, arg_max(retained_mrr, month_number) AS r_last
+          FROM r GROUP BY cohort_month HAVING max(month_number) < 35),
+    p(cohort_month, month_number, projected_mrr) AS (
+      SELECT l.cohort_month, l.last_age + 1, l.r_last * f.ratio FROM l JOIN f ON f.age = l.last_age
+      WHERE f.ratio IS NOT NULL
+      UNION ALL
+      SELECT p.cohort_month, p.month_number + 1, p.projected_mrr * f.ratio FROM p JOIN f ON f.age = p.month_number
+      WHERE p.month_number < 35 AND f.ratio IS NOT NULL)
+  SELECT cohort_month, CAST(month_number AS BIGINT) AS month_number, projected_mrr FROM p)
+""")

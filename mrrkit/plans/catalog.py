@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import anomalies, checks, insights, quality, reports, retention
+from mrrkit.operators import anomalies, approx, checks, forecast, insights, quality, reports, retention
 from mrrkit.plans.models import RevenueModels
 
 
@@ -381,3 +381,31 @@ def payment_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment lag behind contract start, by plan."""
     m = _models(spark, source_dir)
     return insights.payment_timing(m.orders, m.subscriptions)
+
+
+def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated active customers per month and country."""
+    return approx.approx_active_customers(_models(spark, source_dir).customer_bridge)
+
+
+def approx_mrr_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate MRR percentiles per month."""
+    return approx.approx_mrr_percentiles(_models(spark, source_dir).customer_month)
+
+
+def retention_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projected retained MRR beyond each cohort's last observed age."""
+    return retention.retention_projection(_models(spark, source_dir).cohort_retention)
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str, horizon_months: int = 12) -> DataFrame:
+    """Closing MRR forecast after the last month with complete bookings."""
+    return forecast.mrr_forecast(_models(spark, source_dir).monthly_bridge, horizon_months)
+
+
+def churn_propensity(spark: SparkSession, source_dir: str, as_of: str = "2025-06-01",
+                     horizon_months: int = 3) -> DataFrame:
+    """Chance of not renewing for customers whose contract year ends soon."""
+    m = _models(spark, source_dir).materialize_schedule()
+    examples = forecast.renewal_examples(m.schedule, m.customer_month, m.customer_cohorts)
+    return forecast.churn_propensity(examples, as_of, horizon_months)
