@@ -45,6 +45,9 @@ UNKNOWN = "Unknown"
 def month_spine(schedule: DataFrame) -> DataFrame:
     """Reporting months: every month present in the schedule plus the month after the latest.
 
+    Any frame with the schedule's ``reporting_month`` values will do, such as
+    the customer-month aggregate.
+
     ``month_index`` is the 0-based position; ``is_calendar_gap`` marks a month
     whose predecessor in the spine is not the calendar month before. The spine
     has one row per month of the data's calendar span, so the final ordering
@@ -62,6 +65,24 @@ def month_spine(schedule: DataFrame) -> DataFrame:
     )
 
 
+def spine_from_sources(orders: DataFrame, subscriptions: DataFrame, term_months: int = 12) -> DataFrame:
+    """The month spine computed without building the schedule.
+
+    The schedule's months are the start months of subscriptions that have at
+    least one staged order, plus the following ``term_months - 1`` months.
+    Reducing the orders to their distinct subscription ids first (a partial
+    aggregate) means the fact table is neither joined nor expanded just to
+    find the reporting months.
+    """
+    paid = orders.where(F.col("subscription_id").isNotNull()).select("subscription_id").distinct()
+    starts = (subscriptions.where(F.col("start_date").isNotNull())
+              .select("subscription_id", F.trunc("start_date", "month").alias("start_month"))
+              .join(paid, "subscription_id", "left_semi").select("start_month").distinct())
+    offsets = starts.select("start_month", F.explode(F.sequence(F.lit(0), F.lit(term_months - 1))).alias("n"))
+    months = offsets.select(F.add_months("start_month", F.col("n")).alias("reporting_month"))
+    return month_spine(months)
+
+
 def customer_month_mrr(schedule: DataFrame) -> DataFrame:
     """Total MRR per customer and month, summing overlapping subscriptions.
 
@@ -77,10 +98,15 @@ def customer_month_mrr(schedule: DataFrame) -> DataFrame:
                      "active_orders", "active_subscriptions"))
 
 
-def _customer_month_cents(schedule: DataFrame) -> DataFrame:
-    """One row per customer and month with MRR in cents and the month's greatest labels."""
-    s = schedule.where(F.col("customer_id").isNotNull())
-    return s.groupBy("customer_id", "reporting_month").agg(
+def customer_month_cents(schedule: DataFrame) -> DataFrame:
+    """One row per customer and month with MRR in cents and the month's greatest labels.
+
+    Rows without a customer form their own group: they take part in the
+    spine (their months are reporting months) but in no customer's movements.
+    Building the spine from this aggregate lets one shuffle of the schedule
+    serve both the spine and the movements.
+    """
+    return schedule.groupBy("customer_id", "reporting_month").agg(
         F.sum(F.coalesce(cents("monthly_mrr"), F.lit(0))).alias("cur"),
         F.max("country").alias("_country"),
         F.max("plan_name").alias("_plan"),
@@ -124,15 +150,17 @@ def _finish(rows: DataFrame) -> DataFrame:
     )
 
 
-def mrr_movements(schedule: DataFrame, spine: DataFrame | None = None) -> DataFrame:
+def mrr_movements(schedule: DataFrame, spine: DataFrame | None = None,
+                  customer_months: DataFrame | None = None) -> DataFrame:
     """Month-over-month movements per customer (one row per customer and active spine month).
 
     ``country`` and ``last_plan_name`` are the greatest values over all of the
     customer's schedule rows, so lost rows keep their labels; the plan label is
     therefore not necessarily the latest plan.
     """
-    spine = month_spine(schedule) if spine is None else spine
-    cm = _customer_month_cents(schedule).join(_spine_steps(spine), "reporting_month")
+    cm_all = customer_month_cents(schedule) if customer_months is None else customer_months
+    spine = month_spine(cm_all) if spine is None else spine
+    cm = cm_all.where(F.col("customer_id").isNotNull()).join(_spine_steps(spine), "reporting_month")
     by_customer = Window.partitionBy("customer_id")
     ordered = by_customer.orderBy("month_index")
     idx = F.col("month_index")

@@ -23,6 +23,7 @@ class RevenueModels:
                  schedule: DataFrame | None = None, orders: DataFrame | None = None):
         self.sources = sources
         self.term_months = term_months
+        self._schedule_given = schedule is not None
         if schedule is not None:
             self.__dict__["schedule"] = schedule
         if orders is not None:
@@ -38,7 +39,8 @@ class RevenueModels:
         spark = self.sources.checkouts.sparkSession
         shared_dir(spark)
         self.__dict__["schedule"] = self.schedule.checkpoint(eager=True)
-        for name in ("spine", "customer_month", "movements", "movements_row_grain", "monthly_bridge",
+        self._schedule_given = True
+        for name in ("customer_month_cents", "spine", "customer_month", "movements", "movements_row_grain", "monthly_bridge",
                      "customer_bridge", "customer_cohorts", "segments", "cohort_retention", "cohort_report"):
             self.__dict__.pop(name, None)
         return self
@@ -77,9 +79,15 @@ class RevenueModels:
     def schedule(self) -> DataFrame:
         return revenue.revenue_schedule(self.order_revenue, self.term_months)
 
+    @cached_property
+    def customer_month_cents(self) -> DataFrame:
+        return movements.customer_month_cents(self.schedule)
+
     @cached_property
     def spine(self) -> DataFrame:
-        return movements.month_spine(self.schedule)
+        if self._schedule_given:
+            return movements.month_spine(self.customer_month_cents)
+        return movements.spine_from_sources(self.orders, self.subscriptions, self.term_months)
 
     @cached_property
     def customer_month(self) -> DataFrame:
@@ -87,7 +95,7 @@ class RevenueModels:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return movements.mrr_movements(self.schedule, self.spine)
+        return movements.mrr_movements(self.schedule, self.spine, self.customer_month_cents)
 
     @cached_property
     def movements_row_grain(self) -> DataFrame:
