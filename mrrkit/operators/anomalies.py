@@ -12,7 +12,7 @@ from mrrkit.operators.cohorts import COHORT_CTES
 from mrrkit.operators.marts import BRIDGE_CTES
 from mrrkit.operators.movements import MOVEMENT_CTES
 from mrrkit.operators.revenue import SCHEDULE_CTES, order_revenue
-from mrrkit.operators.sizing import broadcast_if_small
+from mrrkit.operators.sizing import broadcast_if_small, broadcast_spine
 from mrrkit.operators.sqlparts import utc_day, with_ctes
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS, CLEAN_ORDERS_CTE, CLEAN_SUBSCRIPTIONS_CTE
 
@@ -214,7 +214,7 @@ def exchange_rate_outliers(orders: DataFrame, tolerance: float = 0.1) -> DataFra
 
 def negative_mrr_rows(customer_month: DataFrame, spine: DataFrame) -> DataFrame:
     """Customer-months with negative MRR, or a positive month right after a negative one."""
-    steps = broadcast_if_small(spine.select("reporting_month", "month_index"))
+    steps = broadcast_spine(spine.select("reporting_month", "month_index"))
     cm = customer_month.select("customer_id", "reporting_month", cents("mrr").alias("cur")).join(steps,
                                                                                                 "reporting_month")
     w = Window.partitionBy("customer_id").orderBy("month_index")

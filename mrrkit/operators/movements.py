@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.money import cents, from_cents
 from mrrkit.operators.revenue import SCHEDULE_CTES
-from mrrkit.operators.sizing import broadcast_if_small
+from mrrkit.operators.sizing import broadcast_spine
 from mrrkit.operators.sqlparts import with_ctes
 
 MOVEMENT_COLUMNS = ["customer_id", "reporting_month", "country", "last_plan_name", "start_of_period", "new_mrr",
@@ -118,7 +118,7 @@ def _spine_steps(spine: DataFrame) -> DataFrame:
     w = Window.orderBy("month_index")
     steps = spine.select("reporting_month", "month_index",
                          F.lead("reporting_month").over(w).alias("_next_month"))
-    return broadcast_if_small(steps)
+    return broadcast_spine(steps)
 
 
 def _classify(prev: Column, cur: Column) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mrrkit.functions.dates import month_start, months_between_whole
 from mrrkit.functions.money import cents, from_cents, ratio_percentage, round2
 from mrrkit.operators.quality import ALL_MODEL_CTES as ALL_CTES
-from mrrkit.operators.sizing import broadcast_if_small
+from mrrkit.operators.sizing import broadcast_spine
 from mrrkit.operators.sqlparts import with_ctes
 
 UNKNOWN = "Unknown"
@@ -24,7 +24,7 @@ def _year_ago_base(customer_month: DataFrame, spine: DataFrame, lookback: int) -
     base = (customer_month.where(F.col("mrr") > 0)
             .select("customer_id", F.add_months("reporting_month", lookback).alias("reporting_month"),
                     cents("mrr").alias("base")))
-    months = broadcast_if_small(spine.select("reporting_month"))
+    months = broadcast_spine(spine.select("reporting_month"))
     base = base.join(months, "reporting_month")
     current = customer_month.select("customer_id", "reporting_month", cents("mrr").alias("cur"))
     return base.join(current, ["customer_id", "reporting_month"], "left").withColumn(
@@ -160,7 +160,7 @@ def signup_to_cohort_gap(users: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def customer_lifetime(customer_month: DataFrame, spine: DataFrame) -> DataFrame:
     """One row per customer: first and last active month, months active, lifetime MRR, reactivations, still active."""
-    steps = broadcast_if_small(spine.select(
+    steps = broadcast_spine(spine.select(
         "reporting_month", "month_index",
         (F.col("month_index") == F.max("month_index").over(Window.partitionBy())).alias("_is_last")))
     cm = customer_month.select("customer_id", "reporting_month", cents("mrr").alias("c")).join(steps,
