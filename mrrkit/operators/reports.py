@@ -264,3 +264,24 @@ FROM (SELECT cohort_month, month_number,
                   FROM cohort_report GROUP BY cohort_month, month_number)))
 GROUP BY cohort_month
 """)
+
+
+def quick_ratio(bridge: DataFrame) -> DataFrame:
+    """SaaS quick ratio per month: MRR gained (new + expansion) over MRR lost (contraction + lost).
+
+    Above 1 the book grows from its own movements; null when nothing was lost.
+    """
+    gained = cents("new_mrr") + cents("expansion_mrr")
+    lost = -(cents("contraction_mrr") + cents("lost_mrr"))
+    return bridge.select("reporting_month", from_cents(gained).alias("gained_mrr"), from_cents(lost).alias("lost_mrr"),
+                         F.when(lost != 0, round2(gained / lost)).alias("quick_ratio"))
+
+
+QUICK_RATIO_SQL = with_ctes(BRIDGE_CTES, select="""
+SELECT reporting_month, round((new_mrr + expansion_mrr) * 100) / 100 AS gained_mrr,
+       round(-(contraction_mrr + lost_mrr) * 100) / 100 AS lost_mrr,
+       CASE WHEN round(-(contraction_mrr + lost_mrr) * 100) <> 0
+            THEN round(round((new_mrr + expansion_mrr) * 100) / round(-(contraction_mrr + lost_mrr) * 100) * 100) / 100
+       END AS quick_ratio
+FROM monthly_bridge
+""")

@@ -409,3 +409,8 @@ def churn_propensity(spark: SparkSession, source_dir: str, as_of: str = "2025-06
     m = _models(spark, source_dir).materialize_schedule()
     examples = forecast.renewal_examples(m.schedule, m.customer_month, m.customer_cohorts)
     return forecast.churn_propensity(examples, as_of, horizon_months)
+
+
+def quick_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gained over lost MRR per month."""
+    return reports.quick_ratio(_models(spark, source_dir).monthly_bridge)

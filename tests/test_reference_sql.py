@@ -60,6 +60,7 @@ PAIRS = {
     "customer_counts": (catalog.customer_counts, reports.CUSTOMER_COUNTS_SQL),
     "reactivations": (catalog.reactivations, reports.REACTIVATIONS_SQL),
     "arr_by_month": (catalog.arr_by_month, reports.ARR_BY_MONTH_SQL),
+    "quick_ratio": (catalog.quick_ratio, reports.QUICK_RATIO_SQL),
     "retention_matrix": (catalog.retention_matrix, reports.RETENTION_MATRIX_SQL),
     "net_revenue_retention": (catalog.net_revenue_retention, retention.NET_REVENUE_RETENTION_SQL),
     "gross_revenue_retention": (catalog.gross_revenue_retention, retention.GROSS_REVENUE_RETENTION_SQL),
