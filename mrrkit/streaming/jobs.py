@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from mrrkit.functions.dates import utc_date
 from mrrkit.operators.anomalies import metadata_issue_flags, metadata_issues_sql
 from mrrkit.operators.staging import stage_order_rows
-from mrrkit.plans.models import RevenueModels
 from mrrkit.plans.staged_store import add_batch, staged_orders
 from mrrkit.sources.raw import RawSources
 from mrrkit.sources.schemas import CHECKOUTS_SCHEMA
+from mrrkit.streaming.bridge_state import apply_orders
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -76,19 +76,21 @@ def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: Raw
                           available_now: bool = True, max_files_per_trigger: int = 1) -> DataFrame:
     """Keep ``<output_dir>/monthly_bridge`` equal to the bridge over every checkout seen so far.
 
-    New rows are added to the stored staging table; the bridge is then
-    restated from the staged orders and the current subscriptions and users,
-    so late rows change the months they touch. ``dimensions`` supplies the
-    subscription, user and alias tables.
+    New rows are added to the stored staging table; only the rows that were
+    new are folded into the incremental bridge state (see
+    :mod:`mrrkit.streaming.bridge_state`), which restates exactly the months
+    the touched customers move. ``dimensions`` supplies the subscription,
+    user and alias tables as they stand.
     """
     staged = f"{output_dir}/staged_orders"
     bridge_path = f"{output_dir}/monthly_bridge"
     rows = stage_order_rows(landing_stream(spark, landing_dir, max_files_per_trigger))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch, staged, f"stream-{batch_id:08d}")
-        models = RevenueModels(dimensions, orders=staged_orders(spark, staged))
-        models.monthly_bridge.write.mode("overwrite").parquet(bridge_path)
+        tag = f"stream-{batch_id:08d}"
+        fresh = add_batch(batch, staged, tag)
+        bridge = apply_orders(spark, fresh, dimensions, f"{output_dir}/bridge_state", tag)
+        bridge.write.mode("overwrite").parquet(bridge_path)
 
     _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
     return spark.read.parquet(bridge_path)

@@ -117,3 +117,22 @@ def test_streams_end_equal_to_batch_models(spark, tmp_root):
     assert rows(bridge) == rows(models.monthly_bridge)
     counts = streams.stream_metadata_anomalies(spark, landing, out + "_meta")
     assert counts.where("issue = 'missing_tax'").agg(F.sum("rows")).first()[0] == 1
+
+
+def test_bridge_state_incremental_batches_match_batch_bridge(spark, tmp_root):
+    from mrrkit.streaming.bridge_state import apply_orders, current_bridge
+
+    sources = scenario(spark)
+    orders = RevenueModels(sources).orders
+    state = os.path.join(tmp_root, "bridge_state")
+    # The second batch renews u1 in months the first batch already covers and repeats o1,
+    # so the spine stays the same and only u1 is recomputed.
+    first = orders.where("order_id <> 'o2'")
+    second = orders.where("order_id IN ('o1', 'o2')")
+    apply_orders(spark, first, sources, state, "b-0001")
+    between = rows(current_bridge(spark, state))
+    assert between == rows(RevenueModels(sources.replace(
+        checkouts=sources.checkouts.where("order_id <> 'o2'"))).monthly_bridge)
+    apply_orders(spark, second.where("order_id = 'o2'"), sources, state, "b-0002")
+    apply_orders(spark, second.where("order_id = 'o2'"), sources, state, "b-0002")
+    assert rows(current_bridge(spark, state)) == rows(RevenueModels(sources).monthly_bridge)
