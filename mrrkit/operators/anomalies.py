@@ -56,13 +56,15 @@ def source_anomalies(checkouts: DataFrame, subscriptions: DataFrame, app_users:
                 null_customer=F.count_if(F.col("customer_id").isNull())),
         _rows("zero_licence_paid",
               subscriptions.where(F.col("number_of_licenses") == 0)
-              .join(checkouts.where(F.col("gross_amount") > 0).select("subscription_id"), "subscription_id",
-                    "left_semi")),
+              .join(checkouts.where(F.col("gross_amount") > 0).select("subscription_id").distinct(),
+                    "subscription_id", "left_semi")),
         _counts(checkouts, null_tax=F.count_if(meta["tax_percentage"].isNull()),
                 invalid_metadata=F.count_if(~valid)),
-        _rows("orphan_orders",
-              checkouts.where(F.col("subscription_id").isNotNull())
-              .join(subscriptions.select("subscription_id"), "subscription_id", "left_anti")),
+        checkouts.where(F.col("subscription_id").isNotNull())
+        .groupBy("subscription_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(subscriptions.select("subscription_id"), "subscription_id", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
+        .select(F.lit("orphan_orders").alias("anomaly"), "count"),
         _rows("unknown_customers",
               subscriptions.where(F.col("customer_id").isNotNull())
               .join(app_users.select(F.col("user_id").alias("customer_id")), "customer_id", "left_anti")),
@@ -108,45 +110,65 @@ def _issue(name: str, flag: Column) -> Column:
     return F.struct(F.lit(name).alias("issue"), flag.alias("hit"))
 
 
-def metadata_issue_flags(checkouts: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per checkout row and metadata issue it has (issue names as in :func:`metadata_anomalies`)."""
-    v = metadata_variant("checkout_metadata")
-    t = checkouts.select(*(extra or []), "checkout_metadata", v.alias("v"))
-    schema = F.schema_of_variant("v")
-    is_object = F.col("v").isNotNull() & schema.startswith("OBJECT<")
+METADATA_ISSUES = ("invalid_json", "missing_currency", "missing_exchange_rate", "null_exchange_rate",
+                   "quoted_exchange_rate", "missing_tax", "null_tax", "quoted_tax", "nested_fields", "long_text")
+
+
+def metadata_issue_columns(text: Column | str) -> dict[str, Column]:
+    """One boolean per metadata issue for a checkout_metadata column (issues as in :func:`metadata_anomalies`)."""
+    raw = F.col(text) if isinstance(text, str) else text
+    v = metadata_variant(raw)
+    schema = F.schema_of_variant(v)
+    is_object = v.isNotNull() & schema.startswith("OBJECT<")
 
     def field(name: str) -> Column:
-        return F.try_variant_get("v", f"$.{name}", "variant")
+        return F.try_variant_get(v, f"$.{name}", "variant")
 
     def quoted_number(name: str) -> Column:
-        f = field(name)
-        return (F.schema_of_variant(f) == "STRING") & F.try_variant_get("v", f"$.{name}", "string").try_cast(
-            "double").isNotNull()
+        return (F.schema_of_variant(field(name)) == "STRING") & F.try_variant_get(
+            v, f"$.{name}", "string").try_cast("double").isNotNull()
 
     def is_null(name: str) -> Column:
-        f = field(name)
-        return f.isNotNull() & F.is_variant_null(f)
+        return field(name).isNotNull() & F.is_variant_null(field(name))
 
     nested = F.substring(schema, 8, 1_000_000).rlike("(OBJECT<|ARRAY<)")
-    issues = [
-        _issue("invalid_json", ~is_object),
-        _issue("missing_currency", is_object & field("currency").isNull()),
-        _issue("missing_exchange_rate", is_object & field("exchange_rate").isNull()),
-        _issue("null_exchange_rate", is_object & is_null("exchange_rate")),
-        _issue("quoted_exchange_rate", is_object & quoted_number("exchange_rate")),
-        _issue("missing_tax", is_object & field("tax_percentage").isNull()),
-        _issue("null_tax", is_object & is_null("tax_percentage")),
-        _issue("quoted_tax", is_object & quoted_number("tax_percentage")),
-        _issue("nested_fields", is_object & nested),
-        _issue("long_text", is_object & (F.length("checkout_metadata") > 1000)),
-    ]
-    exploded = t.select(*(extra or []), F.explode(F.array(*issues)).alias("i"))
-    return exploded.where(F.col("i.hit")).select(*(extra or []), F.col("i.issue").alias("issue"))
+    return {
+        "invalid_json": ~is_object,
+        "missing_currency": is_object & field("currency").isNull(),
+        "missing_exchange_rate": is_object & field("exchange_rate").isNull(),
+        "null_exchange_rate": is_object & is_null("exchange_rate"),
+        "quoted_exchange_rate": is_object & quoted_number("exchange_rate"),
+        "missing_tax": is_object & field("tax_percentage").isNull(),
+        "null_tax": is_object & is_null("tax_percentage"),
+        "quoted_tax": is_object & quoted_number("tax_percentage"),
+        "nested_fields": is_object & nested,
+        "long_text": is_object & (F.length(raw) > 1000),
+    }
+
+
+def metadata_issue_counts(checkouts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Rows per metadata issue (and per ``by`` keys): one aggregation pass, then one row per issue present.
+
+    Each issue is a ``count_if`` in the same aggregate, so the input is read
+    once and never multiplied; issues with no rows are left out.
+    """
+    keys = list(by or [])
+    flags = metadata_issue_columns("checkout_metadata")
+    counts = checkouts.groupBy(*keys).agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()])
+    return issue_rows(counts, keys)
+
+
+def issue_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """From one column of counts per issue to one row per issue with a positive count."""
+    flags = METADATA_ISSUES
+    longer = counts.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("issue"), F.col(name).cast("long").alias("rows")) for name in flags])).alias("i"))
+    return longer.select(*keys, "i.issue", "i.rows").where(F.col("rows") > 0)
 
 
 def metadata_anomalies(checkouts: DataFrame) -> DataFrame:
     """Row counts per way in which the metadata deviates from the expected JSON object."""
-    return metadata_issue_flags(checkouts).groupBy("issue").agg(F.count(F.lit(1)).alias("rows"))
+    return metadata_issue_counts(checkouts)
 
 
 def overlapping_subscriptions(schedule: DataFrame) -> DataFrame:
@@ -247,7 +269,7 @@ def users_without_revenue(users: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLEAN_ORDER_COLUMNS", "country_values_report", "duplicate_orders", "exchange_rate_outliers",
-    "metadata_anomalies", "metadata_issue_flags", "negative_mrr_rows", "orphan_orders", "overlapping_subscriptions",
+    "metadata_anomalies", "metadata_issue_columns", "metadata_issue_counts", "negative_mrr_rows", "orphan_orders", "overlapping_subscriptions",
     "plan_label_mismatch", "schedule_rounding_residuals", "source_anomalies", "term_length_anomalies",
     "users_without_revenue",
 ]

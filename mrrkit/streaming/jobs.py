@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import utc_date
-from mrrkit.operators.anomalies import metadata_issue_flags, metadata_issues_sql
+from mrrkit.operators.anomalies import issue_rows, metadata_issue_columns, metadata_issues_sql
 from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.staged_store import add_batch, staged_orders
 from mrrkit.sources.raw import RawSources
@@ -51,18 +51,19 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Running counts of metadata issues per landing day, stored after every batch.
 
-    The counts are a streaming aggregation whose state (one row per day and
-    issue) lives in the checkpoint; each batch replaces the stored table with
-    the current totals, so replays are harmless.
+    The counts are a streaming aggregation (one ``count_if`` per issue, one
+    state row per landing day) whose state lives in the checkpoint; each batch
+    replaces the stored table with the current totals, so replays are harmless.
     """
     table = f"{output_dir}/metadata_anomalies"
     stream = landing_stream(spark, landing_dir, max_files_per_trigger)
     day = utc_date("loaded_at", CHECKOUTS_SCHEMA["loaded_at"].dataType).alias("loaded_day")
-    flags = metadata_issue_flags(stream.select("checkout_metadata", day), extra=["loaded_day"])
-    counts = flags.groupBy("loaded_day", "issue").agg(F.count(F.lit(1)).alias("rows"))
+    flags = metadata_issue_columns("checkout_metadata")
+    counts = stream.select(day, "checkout_metadata").groupBy("loaded_day").agg(
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        issue_rows(batch, ["loaded_day"]).write.mode("overwrite").parquet(table)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
          f"{output_dir}/metadata_anomalies_checkpoint", available_now)
