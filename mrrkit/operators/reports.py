@@ -51,10 +51,13 @@ def movement_kpis(bridge: DataFrame) -> DataFrame:
 
 
 def mrr_trend(bridge: DataFrame) -> DataFrame:
-    """Closing MRR per month with its active customers, flagging the highest and lowest months."""
+    """Closing MRR per month with its active customers, flagging the highest and lowest months.
+
+    One bridge row per customer and month, so active customers are counted as rows.
+    """
     monthly = bridge.groupBy("reporting_month").agg(
         F.sum(cents("end_of_period_mrr")).alias("c"),
-        F.count_distinct(F.when(F.col("end_of_period_mrr") > 0, F.col("customer_id"))).alias("active_customers"))
+        F.count_if(F.col("end_of_period_mrr") > 0).alias("active_customers"))
     everything = Window.partitionBy()
     return monthly.select(
         "reporting_month", from_cents("c").alias("end_mrr"), "active_customers",
@@ -105,14 +108,19 @@ def movements_by_year(bridge: DataFrame) -> DataFrame:
 
 
 def customer_counts(bridge: DataFrame, dim: str = "country") -> DataFrame:
-    """Distinct customers behind each bridge measure, per month and value of ``dim``."""
+    """Distinct customers behind each bridge measure, per month and value of ``dim``.
+
+    The customer bridge has one row per customer and month, so within a month
+    counting rows is counting distinct customers: six ``count_if`` in one pass
+    instead of six distinct aggregates (which Spark would expand six-fold).
+    """
     if dim not in ("country", "plan_name"):
         raise ValueError("dim must be 'country' or 'plan_name'")
     names = {"start_of_period_mrr": "start_customers", "new_mrr": "new_customers",
              "expansion_mrr": "expansion_customers", "contraction_mrr": "contraction_customers",
              "lost_mrr": "lost_customers", "end_of_period_mrr": "end_customers"}
     return bridge.groupBy("reporting_month", F.col(dim).alias("segment")).agg(
-        *[_distinct_nonzero(src).alias(dst) for src, dst in names.items()])
+        *[F.count_if(F.col(src) != 0).alias(dst) for src, dst in names.items()])
 
 
 def reactivations(movements: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def arr_by_month(bridge: DataFrame) -> DataFrame:
     """Annual recurring revenue per month and plan, with active customers and revenue per customer."""
     g = bridge.groupBy("reporting_month", "plan_name").agg(
         F.sum(cents("end_of_period_mrr")).alias("c"),
-        F.count_distinct(F.when(F.col("end_of_period_mrr") > 0, F.col("customer_id"))).alias("active_customers"))
+        F.count_if(F.col("end_of_period_mrr") > 0).alias("active_customers"))
     mrr = from_cents("c")
     return g.select("reporting_month", "plan_name", mrr.alias("mrr"), round2(mrr * 12).alias("arr"),
                     "active_customers",
