@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import month_start
 from mrrkit.functions.money import DEFAULT_TERM_MONTHS, monthly_revenue, net_revenue, round2
+from mrrkit.operators.skew import salted_left_join
 from mrrkit.operators.sqlparts import r2, with_ctes
 from mrrkit.operators.staging import STAGING_CTES
 
@@ -34,17 +35,19 @@ def subscriptions_with_users(subscriptions: DataFrame, users: DataFrame) -> Data
 
 
 def order_revenue(orders: DataFrame, subscriptions: DataFrame, users: DataFrame,
-                  term_months: int = DEFAULT_TERM_MONTHS) -> DataFrame:
+                  term_months: int = DEFAULT_TERM_MONTHS, hot_subscriptions: list | None = None) -> DataFrame:
     """Every staged order with customer, country, plan, month keys, net EUR revenue and unrounded MRR.
 
     Orders with no subscription or no user survive with nulls. The fact side
-    (orders) can hold one subscription in a large share of its rows; the join
-    is a plain equi-join so AQE can split that partition at run time.
+    (orders) can hold one subscription in a large share of its rows: the
+    subscriptions named in ``hot_subscriptions`` are salted across several
+    tasks (see :mod:`mrrkit.operators.skew`); AQE's skew-join splitting covers
+    any hot key that was not named.
     """
     subs = subscriptions_with_users(subscriptions, users).select(
         F.col("subscription_id").alias("_sid"), "customer_id", "country", "plan_name", "number_of_licenses",
         "start_date", "end_date")
-    joined = orders.join(subs, orders["subscription_id"] == subs["_sid"], "left")
+    joined = salted_left_join(orders, subs, "subscription_id", "_sid", hot_subscriptions or [])
     net = net_revenue("gross_amount", "tax_percentage", "exchange_rate")
     return joined.select(
         "order_id", "subscription_id", "customer_id", "country",

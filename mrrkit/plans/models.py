@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.functions.money import DEFAULT_TERM_MONTHS
-from mrrkit.operators import cohorts, marts, movements, revenue, staging
+from mrrkit.operators import cohorts, marts, movements, revenue, skew, staging
 from mrrkit.session import shared_dir
 from mrrkit.sources.raw import RawSources
 
@@ -26,6 +26,7 @@ class RevenueModels:
         self._schedule_given = schedule is not None
         if schedule is not None:
             self.__dict__["schedule"] = schedule
+        self._orders_given = orders is not None
         if orders is not None:
             self.__dict__["orders"] = orders
 
@@ -71,9 +72,17 @@ class RevenueModels:
     def users(self) -> DataFrame:
         return staging.clean_users(self.sources.app_users, self.sources.country_aliases)
 
+    @cached_property
+    def hot_subscriptions(self) -> list:
+        """Subscriptions that may carry a large share of the checkouts (bounded list, one column scan)."""
+        if self._orders_given or self.sources is None or self.sources.checkouts is None:
+            return []
+        return skew.frequent_keys(self.sources.checkouts, "subscription_id")
+
     @cached_property
     def order_revenue(self) -> DataFrame:
-        return revenue.order_revenue(self.orders, self.subscriptions, self.users, self.term_months)
+        return revenue.order_revenue(self.orders, self.subscriptions, self.users, self.term_months,
+                                     self.hot_subscriptions)
 
     @cached_property
     def schedule(self) -> DataFrame:

@@ -124,3 +124,18 @@ def test_bridge_plan_shuffles_the_schedule_once(spark):
     bridge.collect()
     final = bridge._jdf.queryExecution().executedPlan().toString()
     assert final.count("Scan parquet") + final.count("FileScan parquet") <= 5 or "ReusedExchange" in final
+
+
+def test_salted_join_equals_plain_join(spark):
+    from mrrkit.operators.skew import frequent_keys, salted_left_join
+
+    # Made-up facts where one key holds most rows, plus a null key and a key with no dimension row.
+    facts = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(3000)] + [(-1, None), (-2, "gone")],
+                                  "id int, key string")
+    dims = spark.createDataFrame([("hot", "H"), ("hot", "H2")] + [(f"k{i}", f"V{i}") for i in range(7)],
+                                 "dkey string, label string")
+    hot = frequent_keys(facts, "key", 0.2)
+    assert "hot" in hot
+    salted = salted_left_join(facts, dims, "key", "dkey", hot, salts=8)
+    plain = facts.join(dims, facts["key"] == dims["dkey"], "left")
+    assert canonical_rows([tuple(r) for r in salted.collect()]) == canonical_rows([tuple(r) for r in plain.collect()])
