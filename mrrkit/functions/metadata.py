@@ -18,6 +18,19 @@ METADATA_FIELDS = ("currency", "exchange_rate", "tax_percentage")
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in METADATA_FIELDS])
 
 
+def metadata_text_fields(text: Column | str) -> Column:
+    """The three metadata fields as text, parsed once (null fields for invalid JSON)."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.from_json(c, _TEXT_SCHEMA)
+
+
+def typed_metadata_fields(parsed: Column | str) -> list[Column]:
+    """currency, exchange_rate and tax_percentage from a :func:`metadata_text_fields` struct."""
+    p = F.col(parsed) if isinstance(parsed, str) else parsed
+    return [p["currency"].alias("currency"), p["exchange_rate"].try_cast("double").alias("exchange_rate"),
+            p["tax_percentage"].try_cast("double").alias("tax_percentage")]
+
+
 def metadata_fields(text: Column | str) -> Column:
     """Parse the metadata into a struct of currency, exchange_rate and tax_percentage.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import parse_day_month_year, utc_date
-from mrrkit.functions.metadata import metadata_fields
+from mrrkit.functions.metadata import metadata_text_fields, typed_metadata_fields
 from mrrkit.operators.sizing import broadcast_if_small
 from mrrkit.operators.sqlparts import utc_day, with_ctes
 
@@ -21,15 +21,18 @@ CLEAN_ORDER_COLUMNS = ["order_id", "subscription_id", "order_date", "gross_amoun
 def stage_order_rows(checkouts: DataFrame) -> DataFrame:
     """Typed checkout rows before de-duplication (one output row per input row)."""
     dtype = checkouts.schema["order_date"].dataType
-    meta = metadata_fields("checkout_metadata")
-    return checkouts.select(
+    # The JSON text is parsed once in its own projection; the fields are read from that struct.
+    parsed = checkouts.select("order_id", "subscription_id", "order_date", "gross_amount",
+                              metadata_text_fields("checkout_metadata").alias("_meta"))
+    currency, rate, tax = typed_metadata_fields("_meta")
+    return parsed.select(
         F.col("order_id"),
         F.col("subscription_id"),
         utc_date("order_date", dtype).alias("order_date"),
         F.col("gross_amount"),
-        meta["currency"].alias("currency"),
-        meta["exchange_rate"].alias("exchange_rate"),
-        F.coalesce(meta["tax_percentage"], F.lit(0.0)).alias("tax_percentage"),
+        currency,
+        rate,
+        F.coalesce(tax, F.lit(0.0)).alias("tax_percentage"),
     )
 
 
