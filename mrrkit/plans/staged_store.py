@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from mrrkit.functions.dates import month_start
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS
 from mrrkit.session import shared_dir
+from mrrkit.sources.tables import write_partitions
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -71,7 +72,6 @@ def add_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
         cond = new[c].eqNullSafe(stored[c])
         same = cond if same is None else same & cond
     fresh = new.join(stored, same, "left_anti").checkpoint(eager=True)
-    (fresh.withColumn("batch", F.lit(batch)).select(*[f.name for f in STAGED_SCHEMA.fields])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", "order_month").parquet(path))
+    write_partitions(fresh.withColumn("batch", F.lit(batch)).select(*[f.name for f in STAGED_SCHEMA.fields]),
+                     path, ["batch", "order_month"])
     return fresh.select(*CLEAN_ORDER_COLUMNS)

@@ -19,14 +19,14 @@ from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.models import RevenueModels
 from mrrkit.plans.staged_store import add_batch
 from mrrkit.sources.raw import RawSources
+from mrrkit.sources.tables import write_partitions
 
 
 def merge_checkouts(new_checkouts: DataFrame, dimensions: RawSources, store_dir: str, batch: str) -> DataFrame:
     """Merge raw checkout rows into the stored schedule under ``batch``; returns the schedule rows added."""
     fresh = add_batch(stage_order_rows(new_checkouts), f"{store_dir}/staged_orders", batch)
     added = RevenueModels(dimensions, orders=fresh).schedule
-    (added.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{store_dir}/revenue_schedule"))
+    write_partitions(added.withColumn("batch", F.lit(batch)), f"{store_dir}/revenue_schedule", ["batch"])
     return added
 
 

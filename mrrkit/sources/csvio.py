@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mrrkit.sources.schemas import USERS_TEXT_SCHEMA
+from mrrkit.sources.tables import write_table
 
 CORRUPT_COLUMN = "_corrupt_record"
 EXPORT_DATE_FORMAT = "dd-MM-yyyy"
@@ -47,10 +48,8 @@ def unparsed_rows(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a small, already sorted mart as one CSV file with a header, replacing earlier exports."""
-    (df.coalesce(1).write.mode("overwrite")
-       .option("header", True).option("quote", '"').option("escape", '"').option("emptyValue", "")
-       .option("nullValue", "").csv(path))
-    return path
+    options = {"header": True, "quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
+    return write_table(df.coalesce(1), path, fmt="csv", options=options)
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -1,17 +1,60 @@
-"""Stored tables: full-refresh writes, reads and temporary views."""
+"""Stored tables: full-refresh writes, batch-partition writes, reads and temporary views.
+
+A folder written here carries a ``_MRRKIT_TABLE`` marker file (Spark skips
+files that start with ``_`` when reading). A later write may replace a folder
+only if it carries that marker, i.e. only if this library wrote it; any other
+existing folder is left alone and the write fails.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+MARKER = "_MRRKIT_TABLE"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _guard(spark: SparkSession, path: str) -> None:
+    """Refuse to replace an existing folder that this library did not write."""
+    fs, p, jvm = _fs_path(spark, path)
+    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+        raise FileExistsError(f"{path} exists and was not written by mrrkit; refusing to replace it")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs_path(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Store a result as Parquet, replacing any earlier version (full refresh)."""
-    writer = df.write.mode("overwrite")
+def _save(spark: SparkSession, writer: DataFrameWriter, path: str, fmt: str) -> str:
+    _guard(spark, path)
+    writer.format(fmt).save(path)
+    _mark(spark, path)
+    return path
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                options: dict | None = None) -> str:
+    """Store a result, replacing any earlier version written by this library (full refresh)."""
+    writer = df.write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return _save(df.sparkSession, writer, path, fmt)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Store ``df`` replacing only the partitions it contains (dynamic partition overwrite).
+
+    Used for batch-keyed tables: rewriting a batch replaces that batch's
+    partitions and leaves every other batch untouched.
+    """
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
+    return _save(df.sparkSession, writer, path, "parquet")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ from mrrkit.operators.marts import BRIDGE_MEASURES
 from mrrkit.operators.sizing import broadcast_if_small
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.raw import RawSources
+from mrrkit.sources.tables import write_partitions
 
 DELTA_DDL = "customer_id string, reporting_month date, cur bigint, _country string, _plan string, batch string"
 MONTHS_DDL = "reporting_month date, batch string"
@@ -45,8 +46,7 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch: str) -> None:
-    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+    write_partitions(df.withColumn("batch", F.lit(batch)), path, ["batch"])
 
 
 def _bridge_counts(moves: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.staged_store import add_batch, staged_orders
 from mrrkit.sources.raw import RawSources
 from mrrkit.sources.schemas import CHECKOUTS_SCHEMA
+from mrrkit.sources.tables import write_table
 from mrrkit.streaming.bridge_state import apply_orders
 
 
@@ -63,7 +64,7 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
         *[F.count_if(flag).alias(name) for name, flag in flags.items()])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        issue_rows(batch, ["loaded_day"]).write.mode("overwrite").parquet(table)
+        write_table(issue_rows(batch, ["loaded_day"]), table)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
          f"{output_dir}/metadata_anomalies_checkpoint", available_now)
@@ -91,7 +92,7 @@ def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: Raw
         tag = f"stream-{batch_id:08d}"
         fresh = add_batch(batch, staged, tag)
         bridge = apply_orders(spark, fresh, dimensions, f"{output_dir}/bridge_state", tag)
-        bridge.write.mode("overwrite").parquet(bridge_path)
+        write_table(bridge, bridge_path)
 
     _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
     return spark.read.parquet(bridge_path)

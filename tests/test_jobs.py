@@ -136,3 +136,22 @@ def test_bridge_state_incremental_batches_match_batch_bridge(spark, tmp_root):
     apply_orders(spark, second.where("order_id = 'o2'"), sources, state, "b-0002")
     apply_orders(spark, second.where("order_id = 'o2'"), sources, state, "b-0002")
     assert rows(current_bridge(spark, state)) == rows(RevenueModels(sources).monthly_bridge)
+
+
+def test_writes_replace_only_folders_written_by_the_library(spark, tmp_root):
+    import pytest
+
+    from mrrkit.sources.tables import write_table
+
+    foreign = os.path.join(tmp_root, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as handle:
+        handle.write("kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(FileExistsError):
+        write_table(df, foreign)
+    assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
+    own = os.path.join(tmp_root, "own")
+    write_table(df, own)
+    write_table(df.union(df), own)
+    assert spark.read.parquet(own).count() == 2
