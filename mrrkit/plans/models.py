@@ -37,8 +37,7 @@ class RevenueModels:
         also cuts the lineage, so a lost executor recomputes from the stored
         schedule rather than from the raw sources.
         """
-        spark = self.sources.checkouts.sparkSession
-        shared_dir(spark)
+        shared_dir(self.schedule.sparkSession)
         self.__dict__["schedule"] = self.schedule.checkpoint(eager=True)
         self._schedule_given = True
         for name in ("customer_month_cents", "spine", "customer_month", "movements", "movements_row_grain", "monthly_bridge",
