@@ -151,13 +151,18 @@ def _finish(rows: DataFrame) -> DataFrame:
 
 
 def mrr_movements(schedule: DataFrame, spine: DataFrame | None = None,
-                  customer_months: DataFrame | None = None) -> DataFrame:
+                  customer_months: DataFrame | None = None, grain: str = "customer") -> DataFrame:
     """Month-over-month movements per customer (one row per customer and active spine month).
 
     ``country`` and ``last_plan_name`` are the greatest values over all of the
     customer's schedule rows, so lost rows keep their labels; the plan label is
-    therefore not necessarily the latest plan.
+    therefore not necessarily the latest plan. ``grain="row"`` compares
+    schedule rows without summing overlaps first (:func:`mrr_movements_row_grain`).
     """
+    if grain == "row":
+        return mrr_movements_row_grain(schedule, spine)
+    if grain != "customer":
+        raise ValueError("grain must be 'customer' or 'row'")
     cm_all = customer_month_cents(schedule) if customer_months is None else customer_months
     spine = month_spine(cm_all) if spine is None else spine
     cm = cm_all.where(F.col("customer_id").isNotNull()).join(_spine_steps(spine), "reporting_month")

@@ -98,15 +98,26 @@ def mrr_waterfall(bridge: DataFrame, start: str | None = None, end: str | None =
     return totals.select(F.explode(F.array(*steps)).alias("s")).select("s.*")
 
 
-def movements_by_year(bridge: DataFrame) -> DataFrame:
-    """The four flows per calendar year in long form, with the customers behind each."""
-    longer = bridge.select("year", "customer_id", F.explode(F.array(*[
+PERIOD_FORMATS = {"month": "yyyy-MM", "quarter": "yyyy-'Q'q", "year": "yyyy"}
+
+
+def movements_over_time(bridge: DataFrame, period: str = "year") -> DataFrame:
+    """The four flows per period (month, quarter or year) in long form, with the customers behind each."""
+    if period not in PERIOD_FORMATS:
+        raise ValueError(f"period must be one of {sorted(PERIOD_FORMATS)}")
+    label = F.date_format("reporting_month", PERIOD_FORMATS[period]).alias(period)
+    longer = bridge.select(label, "customer_id", F.explode(F.array(*[
         F.struct(F.lit(f).alias("movement"), cents(f"{f}_mrr").alias("c")) for f in FLOWS])).alias("m"))
-    return (longer.groupBy("year", F.col("m.movement").alias("movement"))
+    return (longer.groupBy(period, F.col("m.movement").alias("movement"))
             .agg(from_cents(F.sum("m.c")).alias("amount"),
                  F.count_distinct(F.when(F.col("m.c") != 0, F.col("customer_id"))).alias("customers")))
 
 
+def movements_by_year(bridge: DataFrame) -> DataFrame:
+    """The four flows per calendar year in long form, with the customers behind each."""
+    return movements_over_time(bridge, "year")
+
+
 def customer_counts(bridge: DataFrame, dim: str = "country") -> DataFrame:
     """Distinct customers behind each bridge measure, per month and value of ``dim``.
 

@@ -166,3 +166,23 @@ def test_negative_mrr_matches_no_movement(spark):
     feb = rows[month("2024-02")]
     assert (feb["start_of_period"], feb["end_of_period"]) == (10, -5)
     assert feb["new_mrr"] == feb["expansion_mrr"] == feb["contraction_mrr"] == feb["lost_mrr"] == 0
+
+
+def test_flows_over_time_and_grain_switch(models, spark):
+    by_quarter = {(r["quarter"], r["movement"]): r["amount"] for r in
+                  reports.movements_over_time(models.customer_bridge, "quarter").collect()}
+    assert by_quarter[("2024-Q1", "expansion")] == 10 and by_quarter[("2024-Q1", "contraction")] == -15
+    assert by_quarter[("2024-Q1", "lost")] == -5
+    by_year = {(r["year"], r["movement"]): r["amount"] for r in reports.movements_by_year(models.customer_bridge).collect()}
+    assert by_year[("2023", "new")] == 105
+    row = movements.mrr_movements(models.schedule, grain="row")
+    assert row.count() == models.movements_row_grain.count()
+    with pytest.raises(ValueError):
+        reports.movements_over_time(models.customer_bridge, "week")
+
+
+def test_published_view_is_queryable(spark, models):
+    from mrrkit.sources.tables import publish_view
+
+    publish_view(models.monthly_bridge, "bridge_view")
+    assert spark.sql("SELECT count(*) FROM bridge_view").first()[0] == 30
