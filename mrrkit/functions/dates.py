@@ -49,7 +49,14 @@ def months_between_whole(later: Column | str, earlier: Column | str) -> Column:
     return ((F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))).cast("long")
 
 
-def parse_day_month_year(col: Column | str) -> Column:
-    """Parse ``dd-MM-yyyy`` text to a date; null for null, another form or an impossible date."""
+def parse_day_month_year(col: Column | str, date_format: str = DAY_MONTH_YEAR_FORMAT) -> Column:
+    """Parse date text in ``date_format`` (default ``dd-MM-yyyy``); null for null, another form or an impossible date.
+
+    For the default format the text must also have exactly two day digits, two
+    month digits and four year digits.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(c, DAY_MONTH_YEAR_FORMAT))
+    parsed = F.try_to_date(c, date_format)
+    if date_format == DAY_MONTH_YEAR_FORMAT:
+        return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), parsed)
+    return parsed

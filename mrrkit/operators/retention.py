@@ -108,6 +108,19 @@ def upcoming_renewals(schedule: DataFrame, as_of: str = "2025-06-01", horizon_mo
                     "country", "plan_name", F.coalesce("renewed_already", F.lit(False)).alias("renewed_already"))
 
 
+def logo_churn_by_month(bridge: DataFrame) -> DataFrame:
+    """Customers lost per month as a share of the customers who opened the month with MRR.
+
+    One bridge row per customer and month, so each count is a row count.
+    """
+    g = bridge.groupBy("reporting_month").agg(
+        F.count_if(F.col("start_of_period_mrr") > 0).alias("opening_customers"),
+        F.count_if(F.col("lost_mrr") < 0).alias("lost_customers"),
+        F.count_if(F.col("new_mrr") > 0).alias("new_customers"))
+    return g.select("reporting_month", "opening_customers", "lost_customers", "new_customers",
+                    ratio_percentage("lost_customers", "opening_customers").alias("logo_churn_percentage"))
+
+
 def churn_by_term_age(movements: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Lost and contracted MRR by customer age at the time of the loss."""
     m = movements.where((F.col("lost_mrr") < 0) | (F.col("contraction_mrr") < 0))
@@ -347,3 +360,12 @@ SELECT * FROM (
       WHERE p.month_number < 35 AND f.ratio IS NOT NULL)
   SELECT cohort_month, CAST(month_number AS BIGINT) AS month_number, projected_mrr FROM p)
 """)
+
+LOGO_CHURN_BY_MONTH_SQL = with_ctes(ALL_CTES, select="""
+SELECT reporting_month, opening_customers, lost_customers, new_customers,
+       CASE WHEN opening_customers <> 0 THEN round(lost_customers / opening_customers * 100 * 100) / 100 END
+         AS logo_churn_percentage
+FROM (SELECT reporting_month, count(*) FILTER (WHERE start_of_period_mrr > 0) AS opening_customers,
+             count(*) FILTER (WHERE lost_mrr < 0) AS lost_customers, count(*) FILTER (WHERE new_mrr > 0) AS new_customers
+      FROM customer_bridge GROUP BY reporting_month)
+""")

@@ -62,7 +62,7 @@ def clean_subscriptions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def clean_users(app_users: DataFrame, country_aliases: DataFrame) -> DataFrame:
+def clean_users(app_users: DataFrame, country_aliases: DataFrame, date_format: str = "dd-MM-yyyy") -> DataFrame:
     """Staged users: country aliases replaced by their standard name, signup date parsed.
 
     An alias matches only when equal to the raw value (case and spaces count);
@@ -78,7 +78,7 @@ def clean_users(app_users: DataFrame, country_aliases: DataFrame) -> DataFrame:
         F.col("last_name"),
         F.col("email"),
         F.when(F.col("_alias").isNotNull(), F.col("_standard")).otherwise(F.col("country")).alias("country"),
-        parse_day_month_year("signup_date").alias("signup_date"),
+        parse_day_month_year("signup_date", date_format).alias("signup_date"),
     )
 
 

@@ -414,3 +414,8 @@ def churn_propensity(spark: SparkSession, source_dir: str, as_of: str = "2025-06
 def quick_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gained over lost MRR per month."""
     return reports.quick_ratio(_models(spark, source_dir).monthly_bridge)
+
+
+def logo_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers lost per month as a share of opening customers."""
+    return retention.logo_churn_by_month(_models(spark, source_dir).customer_bridge)

@@ -61,6 +61,7 @@ PAIRS = {
     "reactivations": (catalog.reactivations, reports.REACTIVATIONS_SQL),
     "arr_by_month": (catalog.arr_by_month, reports.ARR_BY_MONTH_SQL),
     "quick_ratio": (catalog.quick_ratio, reports.QUICK_RATIO_SQL),
+    "logo_churn_by_month": (catalog.logo_churn_by_month, retention.LOGO_CHURN_BY_MONTH_SQL),
     "retention_matrix": (catalog.retention_matrix, reports.RETENTION_MATRIX_SQL),
     "net_revenue_retention": (catalog.net_revenue_retention, retention.NET_REVENUE_RETENTION_SQL),
     "gross_revenue_retention": (catalog.gross_revenue_retention, retention.GROSS_REVENUE_RETENTION_SQL),
