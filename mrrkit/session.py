@@ -8,6 +8,7 @@ The settings below are the ones the jobs rely on:
   :mod:`mrrkit.functions.dates` do that explicitly, the session zone is UTC only
   so that displayed values agree with them.
 * The Spark UI is off: batch jobs open no web server.
+* Checkpoint files are cleaned once unreferenced.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints of intermediate results (streaming batches, multi-pass reports) are removed by Spark
+    # once nothing refers to them, so the shared folder does not grow with every run.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
