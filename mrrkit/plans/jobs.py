@@ -98,22 +98,13 @@ COHORTS_EXPORT_COLUMNS = ["cohort_month", "month_number", "retained_mrr", "reten
 
 
 def export_movements(bridge: DataFrame, path: str) -> str:
-    """Write the monthly bridge as CSV for spreadsheets."""
-    text = bridge.select(
-        F.date_format("reporting_month", csvio.EXPORT_DATE_FORMAT).alias("reporting_month"),
-        *[csvio.amount_text(c).alias(c) for c in MOVEMENTS_EXPORT_COLUMNS[1:]],
-        F.col("reporting_month").alias("_month"))
-    return csvio.write_csv(text.orderBy("_month").drop("_month"), path)
+    """Write the monthly bridge as CSV for spreadsheets, one line per month in month order."""
+    return csvio.export_csv(bridge.select(*MOVEMENTS_EXPORT_COLUMNS), path, ["reporting_month"])
 
 
 def export_cohorts(summary: DataFrame, path: str) -> str:
-    """Write the cohort summary as CSV for spreadsheets."""
-    text = summary.orderBy("cohort_month", "month_number").select(
-        F.date_format("cohort_month", csvio.EXPORT_DATE_FORMAT).alias("cohort_month"),
-        F.col("month_number").cast("string").alias("month_number"),
-        csvio.amount_text("retained_mrr").alias("retained_mrr"),
-        csvio.amount_text("retention_percentage").alias("retention_percentage"))
-    return csvio.write_csv(text, path)
+    """Write the cohort summary as CSV for spreadsheets, ordered by cohort and age."""
+    return csvio.export_csv(summary.select(*COHORTS_EXPORT_COLUMNS), path, ["cohort_month", "month_number"])
 
 
 def export_movements_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -66,3 +66,22 @@ def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
 def count_unparsed(spark: SparkSession, path: str, schema: T.StructType) -> int:
     """Number of data lines of a CSV export that do not fit ``schema``."""
     return unparsed_rows(read_csv(spark, path, schema).cache()).count()
+
+
+def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
+    """Export any small result as CSV for spreadsheets: dates as dd-MM-yyyy, doubles as cents text
+    without trailing zeros, other values as text; rows in ``order_by`` order."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.DateType):
+            cols.append(F.date_format(c, EXPORT_DATE_FORMAT).alias(field.name))
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+            cols.append(amount_text(c).alias(field.name))
+        else:
+            cols.append(c.cast("string").alias(field.name))
+    keys = [f"_order_{i}" for i, _ in enumerate(order_by or [])]
+    text = df.select(*cols, *[F.col(k).alias(n) for k, n in zip(order_by or [], keys)])
+    if keys:
+        text = text.orderBy(*keys).drop(*keys)
+    return write_csv(text, path)
