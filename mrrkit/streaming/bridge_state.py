@@ -3,8 +3,9 @@
 Three stored tables, each partitioned by the batch that wrote it:
 
 * ``customer_month_deltas``: the customer-month MRR (in cents) and labels that
-  each batch's new orders add. Summing all batches gives the customer-month
-  table, because sums and maxima can be combined in any order.
+  each batch's new orders add, partitioned by a hash bucket of the customer
+  and by batch. Summing all batches gives the customer-month table, because
+  sums and maxima can be combined in any order.
 * ``spine_months``: the reporting months each batch's new orders touch.
 * ``bridge_state``: after each batch, the bridge's six measures in cents and
   the number of movement rows per month.
@@ -21,7 +22,7 @@ a replayed batch gives the same state.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.functions.money import cents, from_cents
@@ -32,7 +33,10 @@ from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.raw import RawSources
 from mrrkit.sources.tables import write_partitions
 
-DELTA_DDL = "customer_id string, reporting_month date, cur bigint, _country string, _plan string, batch string"
+DELTA_DDL = ("customer_id string, reporting_month date, cur bigint, _country string, _plan string, bucket int, "
+             "batch string")
+# Customer hash buckets of the delta table: a batch that touches few customers reads only their buckets.
+BUCKETS = 64
 MONTHS_DDL = "reporting_month date, batch string"
 STATE_DDL = ("reporting_month date, start_of_period_mrr bigint, new_mrr bigint, expansion_mrr bigint, "
              "contraction_mrr bigint, lost_mrr bigint, end_of_period_mrr bigint, movement_rows bigint, batch string")
@@ -45,8 +49,12 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], ddl)
 
 
-def _write_batch(df: DataFrame, path: str, batch: str) -> None:
-    write_partitions(df.withColumn("batch", F.lit(batch)), path, ["batch"])
+def _write_batch(df: DataFrame, path: str, batch: str, by: list[str] | None = None) -> None:
+    write_partitions(df.withColumn("batch", F.lit(batch)), path, [*(by or []), "batch"])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int")
 
 
 def _bridge_counts(moves: DataFrame) -> DataFrame:
@@ -57,6 +65,7 @@ def _bridge_counts(moves: DataFrame) -> DataFrame:
 
 
 def _summed(deltas: DataFrame) -> DataFrame:
+    """Customer-month totals from the per-batch deltas (the bucket and batch columns are dropped)."""
     return deltas.groupBy("customer_id", "reporting_month").agg(
         F.sum("cur").alias("cur"), F.max("_country").alias("_country"), F.max("_plan").alias("_plan"))
 
@@ -71,8 +80,8 @@ def apply_orders(spark: SparkSession, new_orders: DataFrame, dimensions: RawSour
     deltas_path, months_path, state_path = (f"{state_dir}/customer_month_deltas", f"{state_dir}/spine_months",
                                             f"{state_dir}/bridge_state")
     schedule = RevenueModels(dimensions, orders=new_orders).schedule
-    delta = movements.customer_month_cents(schedule).checkpoint(eager=True)
-    _write_batch(delta, deltas_path, batch)
+    delta = movements.customer_month_cents(schedule).withColumn("bucket", _bucket()).checkpoint(eager=True)
+    _write_batch(delta, deltas_path, batch, ["bucket"])
     _write_batch(delta.select("reporting_month").distinct(), months_path, batch)
 
     deltas = _read(spark, deltas_path, DELTA_DDL)
@@ -88,9 +97,12 @@ def apply_orders(spark: SparkSession, new_orders: DataFrame, dimensions: RawSour
     if last is None or months_now != months_before:
         state = _bridge_counts(_moves(upto, spine))
     else:
-        touched = broadcast_if_small(delta.where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
-        now = _bridge_counts(_moves(upto.join(touched, "customer_id", "left_semi"), spine))
-        was = _bridge_counts(_moves(before.join(touched, "customer_id", "left_semi"), spine))
+        known = delta.where(F.col("customer_id").isNotNull())
+        buckets = [r[0] for r in known.select("bucket").distinct().collect()]
+        touched = broadcast_if_small(known.select("customer_id").distinct())
+        in_buckets = F.col("bucket").isin(buckets)
+        now = _bridge_counts(_moves(upto.where(in_buckets).join(touched, "customer_id", "left_semi"), spine))
+        was = _bridge_counts(_moves(before.where(in_buckets).join(touched, "customer_id", "left_semi"), spine))
         prev = states.where(F.col("batch") == last).drop("batch")
         measures = BRIDGE_MEASURES + ["movement_rows"]
         change = now.select("reporting_month", *measures).unionByName(
