@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -63,3 +64,23 @@ def test_approx_counts_stay_within_bounds(spark):
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= max(0.05 * n, 0) if n > 100 else est[k] == n
+
+
+def test_approx_percentiles_stay_within_rank_bound(spark):
+    random.seed(5)
+    # Made-up customer months: one large month and one small month.
+    big = [(dt.date(2024, 1, 1), f"c{i}", float(random.randint(1, 50_000)) / 100) for i in range(40_000)]
+    small = [(dt.date(2024, 2, 1), f"c{i}", float(v)) for i, v in enumerate([5, 1, 9, 3, 7, 2, 8])]
+    cm = spark.createDataFrame(big + small, "reporting_month date, customer_id string, mrr double")
+    got = {r["reporting_month"]: r for r in approx.approx_mrr_percentiles(cm).collect()}
+    for month, rows in ((dt.date(2024, 1, 1), big), (dt.date(2024, 2, 1), small)):
+        values = sorted(v for _, _, v in rows)
+        n = len(values)
+        assert got[month]["customers"] == n
+        for q, col in ((0.5, "p50_mrr"), (0.9, "p90_mrr"), (0.99, "p99_mrr")):
+            v = got[month][col]
+            lo = sum(1 for x in values if x < v) / n
+            hi = sum(1 for x in values if x <= v) / n
+            assert lo - 0.01 <= q <= hi + 0.01
+            if n <= 100:
+                assert v == values[math.ceil(q * n) - 1]
