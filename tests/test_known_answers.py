@@ -186,3 +186,13 @@ def test_published_view_is_queryable(spark, models):
 
     publish_view(models.monthly_bridge, "bridge_view")
     assert spark.sql("SELECT count(*) FROM bridge_view").first()[0] == 30
+
+
+def test_data_test_run_fails_on_errors_not_on_warnings(spark, models):
+    report = quality.data_test_report(models.tables()).collect()
+    quality.raise_on_errors([r.asDict() for r in report])  # only the start-date warning: passes
+    from mrrkit.plans import catalog
+    from tests.conftest import data_dir
+
+    with pytest.raises(quality.DataTestsFailed):
+        catalog.run_data_tests(spark, data_dir("sf0.001"), fail_on_error=True)
