@@ -139,3 +139,14 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_left_join(facts, dims, "key", "dkey", hot, salts=8)
     plain = facts.join(dims, facts["key"] == dims["dkey"], "left")
     assert canonical_rows([tuple(r) for r in salted.collect()]) == canonical_rows([tuple(r) for r in plain.collect()])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 29)), st.integers(-300, 4000),
+                       min_size=1, max_size=30))
+def test_row_grain_equals_customer_grain_without_overlaps(spark, cells):
+    rows = [(c, m, v) for (c, m), v in cells.items()]
+    schedule = _schedule(spark, rows)
+    a = movements.mrr_movements(schedule).collect()
+    b = movements.mrr_movements_row_grain(schedule).collect()
+    assert canonical_rows([tuple(r) for r in a]) == canonical_rows([tuple(r) for r in b])
