@@ -196,3 +196,16 @@ def test_data_test_run_fails_on_errors_not_on_warnings(spark, models):
 
     with pytest.raises(quality.DataTestsFailed):
         catalog.run_data_tests(spark, data_dir("sf0.001"), fail_on_error=True)
+
+
+def test_exchange_rate_outliers_flag_strays(spark):
+    from mrrkit.operators import anomalies
+
+    # Made-up staged orders: one EUR month with a stray rate, one CHF month whose median rate is 0.
+    rows = [("a", "s", dt.date(2024, 3, d), 10.0, "EUR", r, 0.0) for d, r in ((1, 1.0), (2, 1.0), (3, 1.02), (4, 1.5))]
+    rows += [("b", "s", dt.date(2024, 4, 1), 10.0, "CHF", 0.0, 0.0), ("c", "s", dt.date(2024, 4, 2), 10.0, "CHF", 0.0, 0.0),
+             ("d", "s", dt.date(2024, 4, 3), 10.0, "CHF", 1.1, 0.0), ("e", "s", None, 10.0, "CHF", 9.0, 0.0)]
+    orders = spark.createDataFrame(rows, "order_id string, subscription_id string, order_date date, gross_amount double,"
+                                         " currency string, exchange_rate double, tax_percentage double")
+    got = sorted((r["order_id"], r["median_rate"], r["ratio"]) for r in anomalies.exchange_rate_outliers(orders).collect())
+    assert got == [("a", 1.0, 1.5), ("b", 0.0, None), ("c", 0.0, None), ("d", 0.0, None)]
