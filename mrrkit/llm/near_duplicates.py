@@ -32,6 +32,8 @@ PERCENT = 75
 #: 32 bands of 4 coordinates: a pair at similarity 0.75 is missed by all of them once in 190,000 times.
 BANDS, ROWS = 32, 4
 SKETCH = BANDS * ROWS
+#: Bytes of text whose running sums are held at a time.
+AT_ONCE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -118,7 +120,7 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", AT_ONCE):
         sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
         yield pa.RecordBatch.from_pydict({
             "doc_id": part.column("doc_id"),
@@ -130,7 +132,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", AT_ONCE):
         sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
         yield pa.RecordBatch.from_pydict({
             "id": part.column("doc_id"),

@@ -83,7 +83,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
             .join(F.broadcast(chosen), "doc_id"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches in runs of about ``most_bytes`` of text (one row at least), to bound memory."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
