@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.llm.shared import checkpointed, stored
-from mrrkit.operators.sizing import broadcast_if_small
 
 EDITS = 1
 QUARTERS = 4
+#: Bits of the map that says which keys may be shared: 16 MB, however many keys there are.
+MAP_BITS = 1 << 27
 #: Shorter lines are left alone: headings and single words recur without being copies.
 SHORTEST = 40
 
@@ -41,6 +42,20 @@ def _keys(line: Column) -> Column:
                                for quarter in range(QUARTERS)]))
 
 
+def _maybe_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key may be in ``keys``: all that are, and few others while keys are few beside the map's bits.
+
+    The map has one row for every 32,768 bits, so it is small enough to broadcast at any size of the input.
+    """
+    bit = F.pmod("key", F.lit(MAP_BITS))
+    bits = (keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """(line_id, line, place) of each distinct line that is one edit away from a line with an earlier ``place``.
 
@@ -50,7 +65,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     listed = lines.select("line_id", _keys(F.col("line")).alias("key"))
     shared = checkpointed(listed.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
                           .where("a < b").select("key"))
-    met = (lines.select("*", _keys(F.col("line")).alias("key")).join(broadcast_if_small(shared), "key")
+    met = (_maybe_in(lines.select("*", _keys(F.col("line")).alias("key")), shared)
            .groupBy("key", "line_id", "line").agg(F.min("place").alias("place")))
     met = checkpointed(met)
     earlier = met.select("key", F.col("line").alias("other"), F.col("place").alias("first"))
@@ -81,11 +96,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     similar = similar_lines(long_lines).select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"),
                                                F.lit(True).alias("similar"))
     marks = checkpointed(repeated.join(similar, equal, "full"))
-    removed = (places.join(broadcast_if_small(marks), equal).where("similar or place <> first")
+    removed = (places.join(marks, equal).where("similar or place <> first")
                .groupBy(F.col("place._row").alias("_row")).agg(F.collect_set("place.at").alias("_removed")))
     removed = checkpointed(removed)
 
-    joined = rows.join(broadcast_if_small(removed), "_row", "left")
+    joined = rows.join(removed, "_row", "left")
     gone = F.coalesce(F.size("_removed"), F.lit(0))
     rest = F.filter(parts, lambda line, at: ~F.array_contains("_removed", at))
     keeps = F.exists(rest, lambda line: F.length(line) >= SHORTEST)
