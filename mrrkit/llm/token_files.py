@@ -14,6 +14,7 @@ rest have above it go to the exceptions. Blocks start where the index says, so a
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -32,8 +33,8 @@ MAGIC = b"PFOR1\0\0\0"
 BLOCK = 128
 FITTING = 0.9
 END_OF_TEXT = 1
-#: Words kept with their ids; a full store starts anew.
-KEPT_WORDS = 600_000
+#: Words, and the parts that they are made of, kept with their ids; a full store starts anew.
+KEPT_WORDS, KEPT_PARTS = 400_000, 900_000
 #: Signs that often follow a word. No piece has both letters and signs, but for contractions, which begin with a sign.
 SIGNS = ".,!?;:*&%$#"
 HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("ids", "<u2")])
@@ -100,36 +101,53 @@ def unpack(starts: np.ndarray, body: bytes) -> np.ndarray:
     return ids.ravel()[: (len(begin) - 1) * BLOCK + int(head["ids"][-1])]
 
 
+@cache
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in the vocabulary: its own if it can be seen, else one from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(byte if byte in seen else next(hidden)) for byte in range(256)]
+
+
 class Words(dict):
     """Words met so far with their ids as bytes. White space never joins two words, so words are encoded alone."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-
-    def _learn(self, texts: set[str]) -> None:
-        """Add texts that aren't known yet; lower-case Latin letters are their own normal form and one piece."""
-        plain = [text for text in texts if text.isascii() and text.isalpha() and text.islower()]
-        for text in plain:
-            self[text] = np.array([token.id for token in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
-        others = list(texts.difference(plain))
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _learn(self, texts: list[str]) -> None:
+        """Add parts that aren't known yet. Small letters are their own normal form and one piece."""
+        letters, others = _byte_letters(), []
+        for text in texts:
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                own = text if text.isascii() else text.encode().decode("latin-1").translate(letters)
+                self.parts[text] = np.array([x.id for x in self.tokenizer.model.tokenize(own)], "<u4").tobytes()
+            else:
+                others.append(text)
         for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self[text] = np.array(found.ids, "<u4").tobytes()
+            self.parts[text] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. A word of letters with signs after it is first looked up in two parts."""
+        """The ids of each word. A word of letters with signs after it is looked up in two parts."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        parts = {}
+        if len(self.parts) > KEPT_PARTS:
+            self.parts = {"": b""}
+        split = {}
         for word in words:
             if word not in self:
                 text = word.rstrip(" \n")
                 stem = text.rstrip(SIGNS)
-                if not stem.isalpha() or stem[-1] == "İ":  # whose small form ends in a mark
-                    stem = text
-                parts[word] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, text[len(stem):])
-        self._learn({text for pair in parts.values() for text in pair if text not in self})
-        self.update({word: self[stem] + self[signs] for word, (stem, signs) in parts.items()})
+                if not stem.isalpha() or "İ" in stem or "Σ" in stem:  # whose small form depends on what is around
+                    split[word] = (text, "")
+                elif stem.isascii() or unicodedata.is_normalized("NFC", stem):
+                    split[word] = (stem.lower(), text[len(stem):])
+                else:
+                    split[word] = (stem, text[len(stem):])
+        self._learn([text for text in {text for pair in split.values() for text in pair} if text not in self.parts])
+        self.update({word: self.parts[stem] + self.parts[signs] for word, (stem, signs) in split.items()})
         return [self[word] for word in words]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -260,7 +278,7 @@ def token_file_digests(files: DataFrame, folder: str) -> DataFrame:
                     [pa.array(column, pa.int64()) for column in zip(*found)],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("file", "start", "part").repartition(F.col("part"))
+    spread = files.select("file", "start", "part").repartition(max(1, files.count()), "part")
     return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
