@@ -51,7 +51,7 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     ``weights`` has, for a level, the weights of its values. Values without one weigh as much as their part of their
     siblings' tokens. ``budget`` is an aggregate over ``leaves``.
     """
-    divided = leaves.crossJoin(F.broadcast(leaves.agg(budget.alias("budget"))))
+    divided = leaves.withColumn("budget", F.lit(float(leaves.agg(budget).first()[0] or 0)))
     for i, level in enumerate(levels):
         parents = levels[:i]
         nodes = divided.groupBy(*levels[: i + 1]).agg(F.sum("supply").alias("tokens"), F.first("budget").alias("budget"))

@@ -82,7 +82,7 @@ def shingle_sets(texts: list[bytes | None], words: int = WORDS) -> list[np.ndarr
     word = mix((sums[end] - sums[start]) * _powers(int(_BASE_INVERSE), bits)[start] + (end - start).astype(np.uint64))
     runs = np.zeros(len(word), dtype=np.uint64)
     for k in range(words):
-        runs[: len(word) - k] += word[k:] * np.uint64(pow(int(_STEP), k + 1, 1 << 64))
+        runs[: max(0, len(word) - k)] += word[k:] * np.uint64(pow(int(_STEP), k + 1, 1 << 64))
     runs = mix(runs)
     first = np.searchsorted(start, begins)
     out = []

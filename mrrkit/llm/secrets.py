@@ -27,6 +27,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 IDENTIFIER = "[A-Za-z_]{12,}"
 #: The models are trained on the strings of about so many documents, chosen by a hash of the text.
 SAMPLE_DOCUMENTS = 20_000
+#: How many pairs the frequency of single characters is worth.
+SMOOTHING = 10
 #: Least log-likelihood ratio by character.
 THRESHOLD = 1.0
 
@@ -72,14 +74,19 @@ def _pairs(strings: DataFrame) -> DataFrame:
 def log_ratios(samples: DataFrame) -> list[float]:
     """log P(next character | character) of random strings less that of identifiers, for each pair of ``ALPHABET``.
 
-    ``samples`` has a value and whether it is random. What reaches the driver is bounded by the alphabet. Pairs that
-    a sample lacks count once.
+    ``samples`` has a value and whether it is random. What reaches the driver is bounded by the alphabet. A pair that a
+    sample has rarely is judged by how often its second character occurs there at all.
     """
-    counts = [{(r.a, r.b): r["count"] for r in _pairs(samples.where(chosen)).where(
-        F.col("a").isin(*ALPHABET) & F.col("b").isin(*ALPHABET)).collect()} for chosen in ("random", "not random")]
-    totals = [{a: len(ALPHABET) + sum(own.get((a, b), 0) for b in ALPHABET) for a in ALPHABET} for own in counts]
-    return [math.log((1 + counts[0].get((a, b), 0)) / totals[0][a]) - math.log((1 + counts[1].get((a, b), 0)) / totals[1][a])
-            for a in ALPHABET for b in ALPHABET]
+    models = []
+    for chosen in ("random", "not random"):
+        counts = {(r.a, r.b): r["count"] for r in _pairs(samples.where(chosen)).where(
+            F.col("a").isin(*ALPHABET) & F.col("b").isin(*ALPHABET)).collect()}
+        whole = len(ALPHABET) + sum(counts.values())
+        single = {b: (1 + sum(counts.get((a, b), 0) for a in ALPHABET)) / whole for b in ALPHABET}
+        after = {a: sum(counts.get((a, b), 0) for b in ALPHABET) for a in ALPHABET}
+        models.append([math.log((counts.get((a, b), 0) + SMOOTHING * single[b]) / (after[a] + SMOOTHING))
+                       for a in ALPHABET for b in ALPHABET])
+    return [x - y for x, y in zip(*models)]
 
 
 def labelled_strings(documents: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
