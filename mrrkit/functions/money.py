@@ -21,9 +21,9 @@ def _col(c: Column | str) -> Column:
 def net_revenue(gross: Column | str, tax: Column | str, rate: Column | str) -> Column:
     """Gross amount without tax, converted to EUR: ``(gross / (1 + tax)) * rate``.
 
-    ``tax`` is a fraction (0.19 means 19 %). Any null operand gives null.
+    ``tax`` is a fraction (0.19 means 19 %). Any null operand gives null, and so does a tax of -1.
     """
-    return (_col(gross) / (F.lit(1.0) + _col(tax))) * _col(rate)
+    return F.try_divide(_col(gross), F.lit(1.0) + _col(tax)) * _col(rate)
 
 
 def monthly_revenue(net: Column | str, term_months: int = DEFAULT_TERM_MONTHS) -> Column:
@@ -34,8 +34,8 @@ def monthly_revenue(net: Column | str, term_months: int = DEFAULT_TERM_MONTHS) -
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount rounded to whole cents, as a bigint."""
-    return F.round(_col(amount) * F.lit(100.0), 0).cast("long")
+    """An amount rounded to whole cents, as a bigint; null where it is no number that fits."""
+    return F.round(_col(amount) * F.lit(100.0), 0).try_cast("long")
 
 
 def from_cents(value: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import month_start, months_between_whole
-from mrrkit.functions.metadata import metadata_fields, metadata_variant
+from mrrkit.functions.metadata import is_json, is_json_object, metadata_fields, metadata_variant, number
 from mrrkit.functions.money import cents, from_cents, round2
 from mrrkit.operators.cohorts import COHORT_CTES
 from mrrkit.operators.marts import BRIDGE_CTES
@@ -42,7 +42,7 @@ def source_anomalies(checkouts: DataFrame, subscriptions: DataFrame, app_users:
     """
     raw_cols = ["order_id", "subscription_id", "order_date", "gross_amount", "checkout_metadata"]
     meta = metadata_fields("checkout_metadata")
-    valid = metadata_variant("checkout_metadata").isNotNull()
+    valid = is_json("checkout_metadata")
     repeated = checkouts.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     parts = [
         repeated.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("count"))
@@ -119,21 +119,22 @@ def metadata_issue_columns(text: Column | str) -> dict[str, Column]:
     raw = F.col(text) if isinstance(text, str) else text
     v = metadata_variant(raw)
     schema = F.schema_of_variant(v)
-    is_object = v.isNotNull() & schema.startswith("OBJECT<")
+    # An object that repeats a key is valid, but has no variant: its fields are left unjudged.
+    is_object = v.isNotNull() & is_json_object(raw)
 
     def field(name: str) -> Column:
         return F.try_variant_get(v, f"$.{name}", "variant")
 
     def quoted_number(name: str) -> Column:
-        return (F.schema_of_variant(field(name)) == "STRING") & F.try_variant_get(
-            v, f"$.{name}", "string").try_cast("double").isNotNull()
+        return (F.schema_of_variant(field(name)) == "STRING") & number(
+            F.try_variant_get(v, f"$.{name}", "string")).isNotNull()
 
     def is_null(name: str) -> Column:
         return field(name).isNotNull() & F.is_variant_null(field(name))
 
-    nested = F.substring(schema, 8, 1_000_000).rlike("(OBJECT<|ARRAY<)")
+    nested = F.substring(schema, F.lit(8), F.length(schema)).rlike("(OBJECT<|ARRAY<)")
     return {
-        "invalid_json": ~is_object,
+        "invalid_json": ~is_json_object(raw),
         "missing_currency": is_object & field("currency").isNull(),
         "missing_exchange_rate": is_object & field("exchange_rate").isNull(),
         "null_exchange_rate": is_object & is_null("exchange_rate"),

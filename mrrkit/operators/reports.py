@@ -69,16 +69,16 @@ def mrr_by_segment(bridge: DataFrame, dim: str, as_of: str | None = None) -> Dat
     """Closing MRR and its share per value of ``dim``, for one month or summed over all rows.
 
     Segment values are free text, so their number is not bounded; the share's
-    denominator is therefore one scalar aggregate (a single number brought to
-    the driver) rather than a window over every segment row.
+    denominator is therefore one row, summed from the segments and joined back,
+    rather than a window over every segment row.
     """
     rows = bridge if as_of is None else bridge.where(F.col("reporting_month") == F.lit(as_of).cast("date"))
     per = rows.groupBy(dim).agg(
         F.sum(cents("end_of_period_mrr")).alias("c"),
         F.count_distinct(F.when(F.col("end_of_period_mrr") > 0, F.col("customer_id"))).alias("customers"))
-    total = rows.agg(F.sum(cents("end_of_period_mrr"))).first()[0] or 0
-    return per.select(dim, from_cents("c").alias("end_mrr"),
-                      ratio_percentage(from_cents("c"), from_cents(F.lit(total))).alias("share_percentage"),
+    total = per.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("total"), F.lit(1).alias("one"))
+    return per.withColumn("one", F.lit(1)).join(F.broadcast(total), "one").select(dim, from_cents("c").alias("end_mrr"),
+                      ratio_percentage(from_cents("c"), from_cents("total")).alias("share_percentage"),
                       "customers")
 
 

@@ -30,22 +30,17 @@ TABLE_ORDER = ["revenue_schedule", "mrr_movements", "segment_retention", "monthl
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input inside the shared folder."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/mrrkit/{job}/{tag}"
-
+    """A folder for one job over one input that later applications find again, inside the configured shared folder.
 
-def _store(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    columns = df.columns
-    write_table(df, path, partition_by)
-    return read_table(spark, path).select(*columns)
+    Spark puts each application's checkpoints in a folder of their own, so only the configured one stays the same.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_dir(spark)
+    return f"{base.rstrip('/')}/mrrkit/{job}/{tag}"
 
 
-def _store_customer_bridge(spark: SparkSession, movements: DataFrame, path: str) -> DataFrame:
-    """The customer bridge is stored partitioned by year, the dashboard's first filter, so a year slice
-    reads only its own files."""
-    stored = _store(spark, marts.customer_bridge(movements), path, ["year"])
-    return stored.withColumn("year", F.col("year").cast("string"))
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    return read_table(spark, write_table(df, path))
 
 
 def _stored_schedule(spark: SparkSession, sources: RawSources, out: str) -> RevenueModels:
@@ -60,7 +55,7 @@ def build_mrr_movements(spark: SparkSession, source_dir: str, output_dir: str |
     models = _stored_schedule(spark, RawSources.load(spark, source_dir), out)
     movements = _store(spark, models.movements, f"{out}/mrr_movements")
     bridge = _store(spark, marts.monthly_bridge(movements), f"{out}/monthly_bridge")
-    _store_customer_bridge(spark, movements, f"{out}/customer_bridge")
+    _store(spark, marts.customer_bridge(movements), f"{out}/customer_bridge")
     return bridge
 
 
@@ -81,7 +76,7 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, output_dir: str | No
     movements = _store(spark, models.movements, f"{out}/mrr_movements")
     segments = _store(spark, models.segments, f"{out}/segment_retention")
     _store(spark, marts.monthly_bridge(movements), f"{out}/monthly_bridge")
-    _store_customer_bridge(spark, movements, f"{out}/customer_bridge")
+    _store(spark, marts.customer_bridge(movements), f"{out}/customer_bridge")
     _store(spark, cohorts.cohort_retention(segments), f"{out}/cohort_retention")
     _store(spark, cohorts.cohort_report(segments), f"{out}/cohort_report")
     counts = [read_table(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))

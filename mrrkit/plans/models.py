@@ -6,6 +6,7 @@ models (for example both bridges) shares one lazy plan for the common steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,9 @@ class RevenueModels:
             self.__dict__.pop(name, None)
         return self
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Every staged table and model by name."""
-        return {
-            "clean_orders": self.orders, "clean_subscriptions": self.subscriptions, "clean_users": self.users,
-            "order_revenue": self.order_revenue, "revenue_schedule": self.schedule, "mrr_movements": self.movements,
-            "segment_retention": self.segments, "monthly_bridge": self.monthly_bridge,
-            "customer_bridge": self.customer_bridge, "cohort_retention": self.cohort_retention,
-            "cohort_report": self.cohort_report,
-        }
+    def tables(self) -> "ModelTables":
+        """Every staged table and model by name; only those asked for are prepared."""
+        return ModelTables(self)
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, term_months: int = DEFAULT_TERM_MONTHS) -> "RevenueModels":
@@ -132,3 +127,27 @@ class RevenueModels:
     @cached_property
     def cohort_report(self) -> DataFrame:
         return cohorts.cohort_report(self.segments)
+
+
+class ModelTables(Mapping):
+    """The staged tables and models of a :class:`RevenueModels` by name."""
+
+    NAMES = {
+        "clean_orders": "orders", "clean_subscriptions": "subscriptions", "clean_users": "users",
+        "order_revenue": "order_revenue", "revenue_schedule": "schedule", "month_spine": "spine",
+        "customer_month_mrr": "customer_month", "mrr_movements": "movements", "customer_cohorts": "customer_cohorts",
+        "segment_retention": "segments", "monthly_bridge": "monthly_bridge", "customer_bridge": "customer_bridge",
+        "cohort_retention": "cohort_retention", "cohort_report": "cohort_report",
+    }
+
+    def __init__(self, models: RevenueModels):
+        self._models = models
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self._models, self.NAMES[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)

@@ -15,7 +15,6 @@ so a retried load or a restarted stream neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 from mrrkit.functions.dates import month_start
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS
 from mrrkit.session import shared_dir
-from mrrkit.sources.tables import write_partitions
+from mrrkit.sources.tables import read_or_empty, write_partitions
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -40,10 +39,7 @@ STAGED_SCHEMA = T.StructType([
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """All stored staged rows (with their batch and order month), or an empty frame before the first batch."""
-    try:
-        return spark.read.schema(STAGED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], STAGED_SCHEMA)
+    return read_or_empty(spark, path, STAGED_SCHEMA)
 
 
 def staged_orders(spark: SparkSession, path: str) -> DataFrame:

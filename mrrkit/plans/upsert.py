@@ -10,16 +10,15 @@ unchanged, and the union of all batches equals a full rebuild.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators.revenue import SCHEDULE_COLUMNS, SCHEDULE_DDL
+from mrrkit.operators.revenue import SCHEDULE_DDL
 from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.models import RevenueModels
 from mrrkit.plans.staged_store import add_batch
 from mrrkit.sources.raw import RawSources
-from mrrkit.sources.tables import write_partitions
+from mrrkit.sources.tables import read_or_empty, write_partitions
 
 
 def merge_checkouts(new_checkouts: DataFrame, dimensions: RawSources, store_dir: str, batch: str) -> DataFrame:
@@ -32,7 +31,4 @@ def merge_checkouts(new_checkouts: DataFrame, dimensions: RawSources, store_dir:
 
 def stored_schedule(spark: SparkSession, store_dir: str) -> DataFrame:
     """The merged schedule with the schedule's columns."""
-    try:
-        return spark.read.parquet(f"{store_dir}/revenue_schedule").select(*SCHEDULE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], SCHEDULE_DDL)
+    return read_or_empty(spark, f"{store_dir}/revenue_schedule", SCHEDULE_DDL)

@@ -1,14 +1,16 @@
 """Stored tables: full-refresh writes, batch-partition writes, reads and temporary views.
 
-A folder written here carries a ``_MRRKIT_TABLE`` marker file (Spark skips
-files that start with ``_`` when reading). A later write may replace a folder
-only if it carries that marker, i.e. only if this library wrote it; any other
-existing folder is left alone and the write fails.
+A folder written here has a marker file beside it, named after it and put there
+before the first write (Spark skips files that start with ``_`` when reading). A
+later write may replace a folder only if it has that marker, i.e. only if this
+library wrote it; any other existing folder is left alone and the write fails. An
+overwrite that breaks off leaves the marker, so it can be repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_MRRKIT_TABLE"
 
@@ -19,22 +21,26 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _marker(p, jvm):
+    return jvm.org.apache.hadoop.fs.Path(p.getParent(), f"{MARKER}.{p.getName()}")
+
+
 def _guard(spark: SparkSession, path: str) -> None:
     """Refuse to replace an existing folder that this library did not write."""
     fs, p, jvm = _fs_path(spark, path)
-    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+    if fs.exists(p) and not fs.exists(_marker(p, jvm)):
         raise FileExistsError(f"{path} exists and was not written by mrrkit; refusing to replace it")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
     fs, p, jvm = _fs_path(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+    fs.create(_marker(p, jvm), True).close()
 
 
 def _save(spark: SparkSession, writer: DataFrameWriter, path: str, fmt: str) -> str:
     _guard(spark, path)
-    writer.format(fmt).save(path)
     _mark(spark, path)
+    writer.format(fmt).save(path)
     return path
 
 
@@ -62,6 +68,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Scan a stored table, or give no rows where nothing is stored yet; any other fault is raised."""
+    fs, p, _ = _fs_path(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

@@ -21,7 +21,6 @@ a replayed batch gives the same state.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from mrrkit.operators.marts import BRIDGE_MEASURES
 from mrrkit.operators.sizing import broadcast_if_small
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.raw import RawSources
-from mrrkit.sources.tables import write_partitions
+from mrrkit.sources.tables import read_or_empty, write_partitions
 
 DELTA_DDL = ("customer_id string, reporting_month date, cur bigint, _country string, _plan string, bucket int, "
              "batch string")
@@ -43,10 +42,7 @@ STATE_DDL = ("reporting_month date, start_of_period_mrr bigint, new_mrr bigint,
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+    return read_or_empty(spark, path, ddl)
 
 
 def _write_batch(df: DataFrame, path: str, batch: str, by: list[str] | None = None) -> None:

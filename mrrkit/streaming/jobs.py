@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.staged_store import add_batch, staged_orders
 from mrrkit.sources.raw import RawSources
 from mrrkit.sources.schemas import CHECKOUTS_SCHEMA
-from mrrkit.sources.tables import write_table
+from mrrkit.sources.tables import read_or_empty, write_table
 from mrrkit.streaming.bridge_state import apply_orders
 
 
@@ -68,10 +67,7 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
          f"{output_dir}/metadata_anomalies_checkpoint", available_now)
-    try:
-        return spark.read.parquet(table).select("loaded_day", "issue", "rows")
-    except AnalysisException:
-        return counts.sparkSession.createDataFrame([], "loaded_day date, issue string, rows bigint")
+    return read_or_empty(spark, table, "loaded_day date, issue string, rows bigint")
 
 
 def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: RawSources, output_dir: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import ArithmeticException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from mrrkit.operators import marts, movements, quality, reports, revenue, staging
@@ -154,8 +153,8 @@ def test_invalid_term_and_tax(spark):
                                  "subscription_id string, customer_id string, plan_name string, "
                                  "number_of_licenses bigint, start_date timestamp, end_date timestamp")
     users = spark.createDataFrame([], "user_id string, country string")
-    with pytest.raises((ArithmeticException, SparkRuntimeException, Exception)):
-        revenue.order_revenue(staged, staging.clean_subscriptions(subs), users).collect()
+    order = revenue.order_revenue(staged, staging.clean_subscriptions(subs), users).collect()
+    assert [r["net_revenue_eur"] for r in order] == [None]
 
 
 def test_negative_mrr_matches_no_movement(spark):
