@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators.revenue import SCHEDULE_DDL
+from mrrkit.operators.revenue import SCHEDULE_COLUMNS, SCHEDULE_DDL
 from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.models import RevenueModels
 from mrrkit.plans.staged_store import add_batch
@@ -31,4 +31,4 @@ def merge_checkouts(new_checkouts: DataFrame, dimensions: RawSources, store_dir:
 
 def stored_schedule(spark: SparkSession, store_dir: str) -> DataFrame:
     """The merged schedule with the schedule's columns."""
-    return read_or_empty(spark, f"{store_dir}/revenue_schedule", SCHEDULE_DDL)
+    return read_or_empty(spark, f"{store_dir}/revenue_schedule", SCHEDULE_DDL).select(*SCHEDULE_COLUMNS)
