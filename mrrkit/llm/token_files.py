@@ -34,7 +34,7 @@ BLOCK = 128
 FITTING = 0.9
 END_OF_TEXT = 1
 #: Words, and the parts that they are made of, kept with their ids; a full store starts anew.
-KEPT_WORDS, KEPT_PARTS = 400_000, 900_000
+KEPT_WORDS, KEPT_PARTS = 100_000, 250_000
 #: Signs that often follow a word. No piece has both letters and signs, but for contractions, which begin with a sign.
 SIGNS = ".,!?;:*&%$#"
 HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("ids", "<u2")])
