@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import month_start, months_between_whole
 from mrrkit.functions.metadata import is_json, is_json_object, metadata_fields, metadata_variant, number
-from mrrkit.functions.money import cents, from_cents, round2
+from mrrkit.functions.money import cents, from_cents, net_revenue, round2
 from mrrkit.operators.cohorts import COHORT_CTES
 from mrrkit.operators.marts import BRIDGE_CTES
 from mrrkit.operators.movements import MOVEMENT_CTES
-from mrrkit.operators.revenue import SCHEDULE_CTES, order_revenue
+from mrrkit.operators.revenue import SCHEDULE_CTES
 from mrrkit.operators.sizing import broadcast_if_small, broadcast_spine
 from mrrkit.operators.sqlparts import utc_day, with_ctes
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS, CLEAN_ORDERS_CTE, CLEAN_SUBSCRIPTIONS_CTE
@@ -89,21 +89,24 @@ def duplicate_orders(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
                          "first_loaded_at", "last_loaded_at")
 
 
-def orphan_orders(orders: DataFrame, subscriptions: DataFrame, users: DataFrame, term_months: int = 12) -> DataFrame:
-    """Staged orders that reach no subscription or no user, with the revenue they carry, per first reason."""
-    base = order_revenue(orders, subscriptions, users, term_months)
-    known_subs = subscriptions.select(F.col("subscription_id").alias("_sid"), F.lit(True).alias("_sub_found"))
-    known_users = users.select(F.col("user_id").alias("_uid")).distinct().withColumn("_user_found", F.lit(True))
-    flagged = (base.join(known_subs, base["subscription_id"] == known_subs["_sid"], "left")
-               .join(known_users, base["customer_id"] == known_users["_uid"], "left"))
+def orphan_orders(orders: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
+    """Staged orders that reach no subscription or no user, with the revenue they carry, per first reason.
+
+    Orders are summed per subscription before they meet the dimensions, so a subscription with a large share of them
+    is one row in the join.
+    """
+    per_subscription = orders.groupBy("subscription_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(net_revenue("gross_amount", "tax_percentage", "exchange_rate")).alias("net"))
+    known = (subscriptions.select(F.col("subscription_id").alias("_sid"), "customer_id", "start_date")
+             .join(users.select(F.col("user_id").alias("_uid")), F.col("customer_id") == F.col("_uid"), "left"))
+    flagged = per_subscription.join(known, F.col("subscription_id") == F.col("_sid"), "left")
     reason = (F.when(F.col("subscription_id").isNull(), "no_subscription_id")
-               .when(F.col("_sub_found").isNull(), "unknown_subscription")
+               .when(F.col("_sid").isNull(), "unknown_subscription")
                .when(F.col("customer_id").isNull(), "null_customer")
-               .when(F.col("_user_found").isNull(), "unknown_customer")
-               .when(F.col("subscription_start_month").isNull(), "no_start_date"))
-    return (flagged.select(reason.alias("reason"), "net_revenue_eur").where(F.col("reason").isNotNull())
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("orders"), round2(F.sum("net_revenue_eur")).alias("net_revenue_eur")))
+               .when(F.col("_uid").isNull(), "unknown_customer")
+               .when(F.col("start_date").isNull(), "no_start_date"))
+    return (flagged.select(reason.alias("reason"), "n", "net").where(F.col("reason").isNotNull())
+            .groupBy("reason").agg(F.sum("n").alias("orders"), round2(F.sum("net")).alias("net_revenue_eur")))
 
 
 def _issue(name: str, flag: Column) -> Column:
@@ -222,13 +225,17 @@ def term_length_anomalies(subscriptions: DataFrame, term_months: int = 12) -> Da
 def exchange_rate_outliers(orders: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Staged orders whose rate is more than ``tolerance`` away from the lower median of their currency and month.
 
-    The median is exact (``percentile_disc``), computed per group with a
-    partial aggregate whose state grows with the distinct rates, not the rows.
+    The median is exact. It comes from running counts over the distinct rates of a group, a sort that can spill, so
+    no task holds a group's rates in memory.
     """
     rated = orders.where(F.col("currency").isNotNull() & F.col("exchange_rate").isNotNull()
                          & F.col("order_date").isNotNull()).withColumn("order_month", month_start("order_date"))
-    medians = rated.groupBy("currency", "order_month").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY exchange_rate)").alias("median_rate"))
+    group = Window.partitionBy("currency", "order_month")
+    rates = rated.groupBy("currency", "order_month", "exchange_rate").agg(F.count(F.lit(1)).alias("k"))
+    medians = (rates.select("currency", "order_month", "exchange_rate", F.sum("k").over(group).alias("n"),
+                            F.sum("k").over(group.orderBy("exchange_rate")).alias("upto"))
+               .where(F.col("upto") * 2 >= F.col("n"))
+               .groupBy("currency", "order_month").agg(F.min("exchange_rate").alias("median_rate")))
     joined = rated.join(medians, ["currency", "order_month"])
     ratio = F.when(F.col("median_rate") != 0, F.col("exchange_rate") / F.col("median_rate"))
     out = joined.select("order_id", "currency", "order_month", "exchange_rate", "median_rate", ratio.alias("ratio"))

@@ -8,7 +8,7 @@ reduced to a few rows before any shuffle or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import month_start
@@ -16,7 +16,6 @@ from mrrkit.functions.money import cents, from_cents, net_revenue, ratio_percent
 from mrrkit.operators.quality import ALL_MODEL_CTES as ALL_CTES
 from mrrkit.operators.revenue import subscriptions_with_users
 from mrrkit.operators.sqlparts import with_ctes
-from mrrkit.session import shared_dir
 
 
 def top_customers_by_mrr(customer_month: DataFrame, k: int = 10) -> DataFrame:
@@ -35,67 +34,28 @@ def top_customers_by_mrr(customer_month: DataFrame, k: int = 10) -> DataFrame:
                     ratio_percentage(from_cents("c"), from_cents("t")).alias("share_percentage"))
 
 
-FRACTIONS = {"t1": 0.01, "t10": 0.10}
-
-
-def _top_sums(pos: DataFrame, accuracy: int) -> DataFrame:
-    """Exact sums of the ceil(f * n) largest amounts per month for each f in FRACTIONS, without a month-wide sort.
-
-    Approximate cuts (``percentile_approx``, rank error at most n / accuracy)
-    split each month. Amounts above a cut are counted and summed exactly in
-    one pass; a month is then short of, or over, the wanted count by at most
-    the rank error, and those few rows are taken from just below the cut
-    (largest first) or dropped from just above it (smallest first) with a
-    rank filter that Spark limits per partition before the shuffle.
-    """
-    names = list(FRACTIONS)
-    stats = pos.groupBy("reporting_month").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("c", [1.0 - FRACTIONS[k] for k in names], accuracy).alias("cuts"))
-    stats = stats.select("reporting_month", "n", *[F.col("cuts")[i].alias(f"cut_{k}") for i, k in enumerate(names)])
-    x = pos.join(F.broadcast(stats), "reporting_month")
-    above = x.groupBy("reporting_month").agg(
-        *[F.count_if(F.col("c") > F.col(f"cut_{k}")).alias(f"k_{k}") for k in names],
-        *[F.sum(F.when(F.col("c") > F.col(f"cut_{k}"), F.col("c")).otherwise(0)).alias(f"s_{k}") for k in names])
-    plan = stats.join(above, "reporting_month").select(
-        "reporting_month", *[f"cut_{k}" for k in names], *[f"k_{k}" for k in names], *[f"s_{k}" for k in names],
-        *[F.ceil(F.lit(FRACTIONS[k]) * F.col("n")).alias(f"need_{k}") for k in names])
-    gaps = plan.agg(*[F.max(F.abs(F.col(f"need_{k}") - F.col(f"k_{k}"))).alias(k) for k in names]).first()
-    out = plan.select("reporting_month", *[F.col(f"s_{k}").alias(k) for k in names])
-    for k in names:
-        gap = int(gaps[k] or 0)
-        if gap == 0:
-            continue
-        cut, need, have = F.col(f"cut_{k}"), F.col(f"need_{k}"), F.col(f"k_{k}")
-        month = Window.partitionBy("reporting_month")
-        sides = x.select("reporting_month", "c").join(F.broadcast(plan), "reporting_month")
-        below = (sides.where(F.col("c") <= cut)
-                 .withColumn("r", F.row_number().over(month.orderBy(F.col("c").desc()))).where(F.col("r") <= gap)
-                 .where(F.col("r") <= need - have).groupBy("reporting_month").agg(F.sum("c").alias("plus")))
-        over = (sides.where(F.col("c") > cut)
-                .withColumn("r", F.row_number().over(month.orderBy(F.col("c").asc()))).where(F.col("r") <= gap)
-                .where(F.col("r") <= have - need).groupBy("reporting_month").agg(F.sum("c").alias("minus")))
-        out = (out.join(below, "reporting_month", "left").join(over, "reporting_month", "left")
-               .withColumn(k, F.col(k) + F.coalesce("plus", F.lit(0)) - F.coalesce("minus", F.lit(0)))
-               .drop("plus", "minus"))
-    return out
-
-
-def revenue_concentration(customer_month: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def revenue_concentration(customer_month: DataFrame) -> DataFrame:
     """Per month: customers, total MRR, share of the top 1 % and 10 % of customers, and the HHI.
 
-    The positive customer-months are checkpointed once (the top-N sums read
-    them a few times); the top-N sums are exact (see :func:`_top_sums`) and
-    ties at the cut do not change them. The HHI is the sum of squared amounts
-    over the squared total, one aggregate per month.
+    Customers are first counted per month and amount, so those on the same price are one row, and running counts
+    over the distinct amounts say how many of each belong to the top. Customers tied at the cut need no order among
+    themselves. The HHI is the sum of squared amounts over the squared total.
     """
-    shared_dir(customer_month.sparkSession)
-    pos = (customer_month.where(F.col("mrr") > 0).select("reporting_month", cents("mrr").alias("c"))
-           .checkpoint(eager=True))
-    stats = pos.groupBy("reporting_month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("c").alias("t"),
-        F.sum(F.col("c").cast("double") * F.col("c").cast("double")).alias("sq"))
-    g = stats.join(_top_sums(pos, accuracy), "reporting_month", "left")
+    amounts = (customer_month.where(F.col("mrr") > 0).groupBy("reporting_month", cents("mrr").alias("c"))
+               .agg(F.count(F.lit(1)).alias("k")))
+    month = Window.partitionBy("reporting_month")
+    larger = month.orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = amounts.select("reporting_month", "c", "k", F.sum("k").over(month).alias("n"),
+                            F.coalesce(F.sum("k").over(larger), F.lit(0)).alias("before"))
+
+    def top(fraction: float) -> Column:
+        wanted = F.ceil(F.lit(fraction) * F.col("n")) - F.col("before")
+        return F.sum(F.col("c") * F.greatest(F.lit(0), F.least(F.col("k"), wanted)))
+
+    amount = F.col("c").cast("double")
+    g = ranked.groupBy("reporting_month").agg(
+        F.sum("k").alias("n"), F.sum(F.col("c") * F.col("k")).alias("t"), F.sum(amount * amount * F.col("k")).alias("sq"),
+        top(0.01).alias("t1"), top(0.10).alias("t10"))
     total = from_cents("t")
     return g.select("reporting_month", F.col("n").cast("long").alias("customers"), total.alias("total_mrr"),
                     ratio_percentage(from_cents("t1"), total).alias("top_1pct_share"),

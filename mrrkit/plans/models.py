@@ -68,9 +68,9 @@ class RevenueModels:
 
     @cached_property
     def hot_subscriptions(self) -> list:
-        """Subscriptions that may carry a large share of the checkouts (bounded list, one column scan)."""
-        if self._orders_given or self.sources is None or self.sources.checkouts is None:
-            return []
+        """Subscriptions that may carry a large share of the orders (bounded list, one column scan)."""
+        if self._orders_given:
+            return skew.frequent_keys(self.orders, "subscription_id")
         return skew.frequent_keys(self.sources.checkouts, "subscription_id")
 
     @cached_property

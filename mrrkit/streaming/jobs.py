@@ -1,9 +1,14 @@
-"""Streaming jobs: staging, metadata anomaly counts and the monthly bridge, kept current as checkouts land."""
+"""Streaming jobs: staging, metadata anomaly counts and the monthly bridge, kept current as checkouts land.
+
+With ``available_now`` (the default) a job works off what has landed and returns its stored table. Without it the job
+goes on, and its ``StreamingQuery`` is returned, by which it can be watched and stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mrrkit.functions.dates import utc_date
 from mrrkit.operators.anomalies import issue_rows, metadata_issue_columns, metadata_issues_sql
@@ -21,16 +26,18 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
             .option("latestFirst", False).parquet(landing_dir))
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool) -> None:
+def _run(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start the stream; with ``available_now`` also wait until it has worked off what has landed."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def stream_clean_orders(spark: SparkSession, landing_dir: str, output_dir: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
     """Stage checkouts as they land into ``<output_dir>/staged_orders``, each distinct row once.
 
     A row equal to an already staged row adds nothing; a known order id with
@@ -43,12 +50,12 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, output_dir: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         add_batch(batch, table, f"stream-{batch_id:08d}")
 
-    _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/staged_orders_checkpoint", available_now)
-    return staged_orders(spark, table)
+    query = _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/staged_orders_checkpoint", available_now)
+    return staged_orders(spark, table) if available_now else query
 
 
 def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir: str, available_now: bool = True,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
     """Running counts of metadata issues per landing day, stored after every batch.
 
     The counts are a streaming aggregation (one ``count_if`` per issue, one
@@ -65,13 +72,15 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_table(issue_rows(batch, ["loaded_day"]), table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
-         f"{output_dir}/metadata_anomalies_checkpoint", available_now)
+    query = _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
+                 f"{output_dir}/metadata_anomalies_checkpoint", available_now)
+    if not available_now:
+        return query
     return read_or_empty(spark, table, "loaded_day date, issue string, rows bigint")
 
 
 def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: RawSources, output_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int = 1) -> DataFrame:
+                          available_now: bool = True, max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
     """Keep ``<output_dir>/monthly_bridge`` equal to the bridge over every checkout seen so far.
 
     New rows are added to the stored staging table; only the rows that were
@@ -90,8 +99,8 @@ def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: Raw
         bridge = apply_orders(spark, fresh, dimensions, f"{output_dir}/bridge_state", tag)
         write_table(bridge, bridge_path)
 
-    _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
-    return spark.read.parquet(bridge_path)
+    query = _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
+    return spark.read.parquet(bridge_path) if available_now else query
 
 
 # Reference SQL: after all input has landed, the stored results equal these over the whole checkouts table.

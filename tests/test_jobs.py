@@ -89,6 +89,27 @@ def test_upsert_equals_rebuild(spark, tmp_root):
     assert rows(stored_schedule(spark, store)) == rows(RevenueModels(sources).schedule)
 
 
+def test_orders_are_scheduled_once_their_subscription_arrives(spark, tmp_root):
+    sources, store = scenario(spark), os.path.join(tmp_root, "late_subscriptions")
+    late = sources.subscriptions.select("subscription_id").orderBy("subscription_id").first()[0]
+    early = sources.replace(subscriptions=sources.subscriptions.where(F.col("subscription_id") != late))
+    merge_checkouts(sources.checkouts, early, store, "1")
+    whole = rows(RevenueModels(sources).schedule)
+    assert rows(stored_schedule(spark, store)) == rows(RevenueModels(early).schedule) != whole
+    for _ in range(2):
+        merge_checkouts(sources.checkouts.limit(0), sources, store, "2")
+        assert rows(stored_schedule(spark, store)) == whole
+
+
+def test_a_continuous_stream_can_be_stopped(spark, tmp_root):
+    landing = os.path.join(tmp_root, "continuous")
+    scenario(spark).checkouts.write.parquet(landing)
+    query = streams.stream_clean_orders(spark, landing, os.path.join(tmp_root, "continuous_out"), available_now=False)
+    assert query.isActive
+    query.stop()
+    assert not query.isActive
+
+
 def _land(spark, frames, landing):
     for i, frame in enumerate(frames):
         frame.coalesce(1).write.mode("append").parquet(landing)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from mrrkit.operators import marts, movements, quality, reports, revenue, staging
+from mrrkit.operators import anomalies, insights, marts, movements, quality, reports, revenue, staging
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.schemas import CHECKOUTS_SCHEMA
 from tests.scenario import scenario
@@ -198,7 +198,6 @@ def test_data_test_run_fails_on_errors_not_on_warnings(spark, models):
 
 
 def test_exchange_rate_outliers_flag_strays(spark):
-    from mrrkit.operators import anomalies
 
     # Made-up staged orders: one EUR month with a stray rate, one CHF month whose median rate is 0.
     rows = [("a", "s", dt.date(2024, 3, d), 10.0, "EUR", r, 0.0) for d, r in ((1, 1.0), (2, 1.0), (3, 1.02), (4, 1.5))]
@@ -208,3 +207,28 @@ def test_exchange_rate_outliers_flag_strays(spark):
                                          " currency string, exchange_rate double, tax_percentage double")
     got = sorted((r["order_id"], r["median_rate"], r["ratio"]) for r in anomalies.exchange_rate_outliers(orders).collect())
     assert got == [("a", 1.0, 1.5), ("b", 0.0, None), ("c", 0.0, None), ("d", 0.0, None)]
+
+
+def test_concentration_with_customers_on_the_same_price(spark):
+    prices = [20.0] * 100 + [10.0] * 200
+    months = spark.createDataFrame([(f"c{i}", month("2024-01"), mrr) for i, mrr in enumerate(prices)],
+                                   "customer_id string, reporting_month date, mrr double")
+    row = insights.revenue_concentration(months).first()
+    assert (row["customers"], row["total_mrr"]) == (300, 4000)
+    assert (row["top_1pct_share"], row["top_10pct_share"]) == (1.5, 15.0)  # 3 and 30 customers at 20
+    assert row["hhi"] == pytest.approx(0.00375)
+
+
+def test_orphans_by_first_reason(spark):
+    day = dt.date(2024, 1, 5)
+    orders = spark.createDataFrame(
+        [(f"o{i}", sub, day, 11.9, "EUR", 1.0, 0.19) for i, sub in enumerate([None, "gone", "gone", "s1", "s2", "s3", "s4"])],
+        "order_id string, subscription_id string, order_date date, gross_amount double, currency string,"
+        "exchange_rate double, tax_percentage double")
+    subscriptions = spark.createDataFrame([("s1", None, day), ("s2", "nobody", day), ("s3", "u", None), ("s4", "u", day)],
+                                          "subscription_id string, customer_id string, start_date date")
+    users = spark.createDataFrame([("u", "France")], "user_id string, country string")
+    got = {r["reason"]: (r["orders"], r["net_revenue_eur"]) for r in
+           anomalies.orphan_orders(orders, subscriptions, users).collect()}
+    assert got == {"no_subscription_id": (1, 10), "unknown_subscription": (2, 20), "null_customer": (1, 10),
+                   "unknown_customer": (1, 10), "no_start_date": (1, 10)}
