@@ -8,10 +8,13 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from mrrkit.operators import cohorts, marts, movements, revenue
 from mrrkit.plans.models import RevenueModels
+from mrrkit.sources.raw import RawSources
 from tests.compare import canonical_rows
-from tests.conftest import data_dir, duck_over
+from tests.conftest import data_dir
 
 MONTHS = [dt.date(2023 + (i // 12), i % 12 + 1, 1) for i in range(30)]
 
@@ -84,9 +87,9 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_cohort_months_reconcile_with_the_bridge(spark):
-    models = RevenueModels.load(spark, data_dir("sf0.01"))
-    con = duck_over(data_dir("sf0.01"))
-    negative = con.sql("SELECT count(*) FROM checkouts WHERE gross_amount < 0").fetchall()[0][0]
+    # Refunds can push a customer below zero, which the bridge leaves out and a cohort doesn't.
+    sources = RawSources.load(spark, data_dir("sf0.01"))
+    models = RevenueModels(sources.replace(checkouts=sources.checkouts.where(F.col("gross_amount") >= 0)))
     summary = cohorts.cohort_retention(models.segments).collect()
     by_month = {}
     for r in summary:
@@ -96,7 +99,7 @@ def test_cohort_months_reconcile_with_the_bridge(spark):
         by_month[key] = by_month.get(key, 0) + round((r["retained_mrr"] or 0) * 100)
     bridge = {r["reporting_month"]: round(r["end_of_period_mrr"] * 100) for r in models.monthly_bridge.collect()}
     mismatched = [m for m in by_month if by_month[m] != bridge.get(m, 0)]
-    assert not mismatched or negative > 0
+    assert by_month and not mismatched
 
 
 def _plan_text(df) -> str:
