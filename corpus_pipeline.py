@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mrrkit.llm.byte_bpe import encode_texts
 from mrrkit.llm.line_dedup import remove_repeated_lines
@@ -26,8 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeated lines go after their first place; so do documents of which nothing is left."""
-    return remove_repeated_lines(docs).where("n_removed = 0 or text <> ''").select(docs.columns)
+    """Repeated lines go after their first place; so do documents of which only blank lines are left."""
+    left = remove_repeated_lines(docs)
+    return left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,9 +78,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and n_lines and n_removed.
 
     Of equal lines the first stays, by doc_id and then by place in the text; a line that is one edit away from an
-    earlier one goes as well. Lines under ``SHORTEST`` characters stay, but for those of a document that loses every
-    longer line it had: it is a copy and its text becomes empty. Rows with the same doc_id and text count as one
-    document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
+    earlier one goes as well. All other lines stay, and so do lines under ``SHORTEST`` characters, whatever else their
+    document loses. Rows with the same doc_id and text count as one document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
     are handed through.
     """
     rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -103,8 +102,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     joined = rows.join(removed, "_row", "left")
     gone = F.coalesce(F.size("_removed"), F.lit(0))
     rest = F.filter(parts, lambda line, at: ~F.array_contains("_removed", at))
-    keeps = F.exists(rest, lambda line: F.length(line) >= SHORTEST)
-    text = F.when(gone == 0, F.col("text")).when(keeps, F.array_join(rest, "\n")).otherwise("")
+    text = F.when(gone == 0, F.col("text")).otherwise(F.array_join(rest, "\n"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns],
                          F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
                          gone.cast("long").alias("n_removed"))
