@@ -21,10 +21,15 @@ EDITS = 1
 QUARTERS = 4
 #: Bits of the map that says which keys may be shared: 16 MB, however many keys there are.
 MAP_BITS = 1 << 27
-#: Shorter lines are left alone: headings and single words recur without being copies.
+#: Shorter lines go only if they occur again word for word: with one character changed they often say something else.
 SHORTEST = 40
 
 
+def is_blank(text: str) -> Column:
+    """Whether a text has nothing but white space."""
+    return ~F.col(text).rlike(r"(?U)\S")
+
+
 def _without(line: Column, length: Column, quarter: int, longer: int) -> Column:
     """A hash of ``length`` and of what a line shares with one of that length but for an edit in ``quarter``.
 
@@ -78,22 +83,21 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and n_lines and n_removed.
 
     Of equal lines the first stays, by doc_id and then by place in the text; a line that is one edit away from an
-    earlier one goes as well. All other lines stay, and so do lines under ``SHORTEST`` characters, whatever else their
-    document loses. Rows with the same doc_id and text count as one document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
+    earlier one goes as well if it has ``SHORTEST`` characters. All other lines stay, blank ones always. Rows with the
+    same doc_id and text count as one document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
     are handed through.
     """
     rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     parts = F.split("text", "\n", -1)
-    long_lines = (rows.select("_row", "doc_id", F.posexplode(parts).alias("at", "line"))
-                  .where(F.length("line") >= SHORTEST)
-                  .select(F.xxhash64("line").alias("line_id"), "line", F.struct("doc_id", "_row", "at").alias("place")))
-    places = stored(long_lines.select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"), "place"), "lines")
+    lines = (rows.select("_row", "doc_id", F.posexplode(parts).alias("at", "line")).where(~is_blank("line"))
+             .select(F.xxhash64("line").alias("line_id"), "line", F.struct("doc_id", "_row", "at").alias("place")))
+    places = stored(lines.select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"), "place"), "lines")
 
     equal = ["line_id", "check"]
     repeated = (places.groupBy(*equal).agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .where("first < last").select(*equal, "first"))
-    similar = similar_lines(long_lines).select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"),
-                                               F.lit(True).alias("similar"))
+    similar = (similar_lines(lines.where(F.length("line") >= SHORTEST))
+               .select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"), F.lit(True).alias("similar")))
     marks = checkpointed(repeated.join(similar, equal, "full"))
     removed = (places.join(marks, equal).where("similar or place <> first")
                .groupBy(F.col("place._row").alias("_row")).agg(F.collect_set("place.at").alias("_removed")))
