@@ -45,18 +45,20 @@ def _divide(nodes: DataFrame, parents: list[str], weights: dict[str, float]) ->
 
 
 def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: Column,
-            epochs: int) -> DataFrame:
+            epochs: int, tempers: dict[str, float]) -> DataFrame:
     """A leaf table (levels, supply) with the tokens that each leaf is to give, as ``budget``.
 
     ``weights`` has, for a level, the weights of its values. Values without one weigh as much as their part of their
-    siblings' tokens. ``budget`` is an aggregate over ``leaves``.
+    siblings' tokens, raised to the level's power in ``tempers`` if it has one. ``budget`` is an aggregate over
+    ``leaves``.
     """
     divided = leaves.withColumn("budget", F.lit(float(leaves.agg(budget).first()[0] or 0)))
     for i, level in enumerate(levels):
         parents = levels[:i]
         nodes = divided.groupBy(*levels[: i + 1]).agg(F.sum("supply").alias("tokens"), F.first("budget").alias("budget"))
         whole = F.sum("tokens").over(Window.partitionBy(*parents))
-        nodes = (nodes.withColumn("share", F.col("tokens") / F.greatest(whole, F.lit(1)))
+        share = F.pow(F.col("tokens") / F.greatest(whole, F.lit(1)), F.lit(tempers.get(level, 1.0)))
+        nodes = (nodes.withColumn("share", share)
                  .withColumn("most", F.col("tokens") * epochs).withColumn("child", F.col(level)))
         given = _divide(nodes, parents, weights.get(level, {})).select(*levels[: i + 1], "budget")
         divided = divided.drop("budget").join(given, levels[: i + 1])
@@ -64,12 +66,15 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
 
 
 def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
-                tokens: Column | None = None, budget_share: float = 1.0, epochs: int = 2, seed: int = 0) -> DataFrame:
+                tokens: Column | None = None, budget_share: float = 1.0, epochs: int = 2, seed: int = 0,
+                tempers: dict[str, float] | None = None) -> DataFrame:
     """The rows of ``documents``, each as often as the mix takes it, with ``n_tokens`` and ``epoch`` (from 0).
 
     ``levels`` names the tree's levels from the top and says how to find each of them in a row; null counts as an
     empty name. The budget is ``budget_share`` of all tokens. ``tokens`` counts a row's tokens, by default its words;
     a row without any is taken with the passes that its leaf takes whole. Repeated rows are rows of their own.
+    ``tempers`` has, for a level whose values have no ``weights``, the power of their natural shares that they weigh: 1
+    keeps the shares, 0 makes all weigh the same.
     """
     own = [f"_mix_{name}" for name in levels]
     rows = documents.select("*", *[F.coalesce(value.cast("string"), F.lit("")).alias(name)
@@ -82,7 +87,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     sums = checkpointed(rows.select(*own, "n_tokens", bins).groupBy(*own, "at.epoch", "at.bin")
                         .agg(F.sum("n_tokens").alias("n_tokens")))
     leaves = sums.where("epoch = 0").groupBy(*own).agg(F.sum("n_tokens").alias("supply"))
-    plan = budgets(leaves, own, {f"_mix_{k}": v for k, v in weights.items()}, F.sum("supply") * budget_share, epochs)
+    plan = budgets(leaves, own, {f"_mix_{k}": v for k, v in weights.items()}, F.sum("supply") * budget_share, epochs,
+                   {f"_mix_{k}": v for k, v in (tempers or {}).items()})
     plan = (plan.withColumn("whole", F.floor(F.col("budget") / F.greatest("supply", F.lit(1)) + 1e-9))
             .withColumn("rest", F.greatest(F.lit(0), F.floor(F.col("budget") - F.col("whole") * F.col("supply")))))
     order = Window.partitionBy(*own).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -23,8 +23,10 @@ from mrrkit.llm.secrets import secret_digests
 from mrrkit.llm.token_files import token_files_round_trip
 from mrrkit.llm.toxicity import score_toxicity
 
-#: Weights of languages in the mix; within a language, sources keep the shares that they have.
+#: Weights of languages in the mix.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.175, "fr": 0.175, "es": 0.1}
+#: Domains and sources weigh the square root of the share that they have, so that large ones don't crowd out the others.
+TEMPERS = {"domain": 0.5, "source": 0.5}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,7 +41,7 @@ def language_mix(documents: DataFrame) -> DataFrame:
     """``documents`` mixed by domain (articles have several lines, notes have one), language and source."""
     levels = {"domain": F.when(F.col("text").contains("\n"), "article").otherwise("note"),
               "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(documents, levels, {"lang": LANGUAGE_WEIGHTS})
+    return mix_sources(documents, levels, {"lang": LANGUAGE_WEIGHTS}, tempers=TEMPERS)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
