@@ -171,7 +171,8 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     """The terms that occur in toxic documents of ``sample`` (text, y) more often than chance explains.
 
     A term's documents are toxic by chance as often as all are. The bound on how likely its own share is then,
-    exp(-n KL), must stay below one in as many as there are terms.
+    exp(-n KL), must stay below one in as many as there are terms. Words that may be misspelled stand beside the stems
+    that they begin with, which match exactly only; they don't count towards ``LEXICON``.
     """
     counts = stored(map_batches(_without_copies(sample), _terms, "term string, toxic long, clean long")
                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
@@ -189,17 +190,20 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
              .orderBy(F.desc("surprise"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
              .limit(10 * LEXICON).collect())
     terms: dict[str, Term] = {}
+    beside: list[Term] = []
     seen: Counter = Counter()
     for row in found:
         stem = row.term.rstrip("*")
-        if any(stem[:n] in terms and terms[stem[:n]][1] for n in STEMS) or row.toxic < 1.2 * seen[row.term]:
-            continue  # a stem or a longer word that is known already says as much
         weight = math.log((row.toxic + 0.5) / (whole.toxic + 1)) - math.log((row.clean + 0.5) / (whole.clean + 1))
-        terms[stem] = (stem, row.term != stem, weight)
+        if any(f"{stem[:n]}*" in terms for n in STEMS) or row.toxic < 1.2 * seen[row.term]:
+            if row.term == stem and len(stem) >= EDITABLE:
+                beside.append((stem, False, weight))
+            continue  # a stem or a longer word that is known already says as much about words without an error
+        terms[row.term] = (stem, row.term != stem, weight)
         for size in STEMS:
             if size < len(stem) or size == len(stem) and row.term == stem:
                 seen[f"{stem[:size]}*"] += row.toxic
-    return list(terms.values())[:LEXICON]
+    return list(terms.values())[:LEXICON] + beside
 
 
 @cache
