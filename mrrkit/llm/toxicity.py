@@ -36,6 +36,8 @@ REPORTING = {
     "said", "says", "say", "called", "calls", "wrote", "writes", "quote", "quoted", "quotes", "word", "words", "term",
     "sagte", "sagt", "schrieb", "wort", "zitat", "dit", "écrit", "mot", "terme", "dijo", "dice", "escribió", "palabra",
 }
+#: White space besides blanks and line feeds; it parts words just as they do.
+OTHER_SPACES = [chr(i) for i in range(0x3001) if chr(i).isspace() and chr(i) not in " \n"]
 TOXIC_FROM = 0.7
 STORED_WORDS = 400_000
 
@@ -52,6 +54,13 @@ def plain(word: str) -> str:
     return word
 
 
+def _with_blanks(text: str) -> str:
+    """The text with a blank for every other white space but line feeds."""
+    for space in OTHER_SPACES:
+        text = text.replace(space, " ")
+    return text
+
+
 class Lexicon:
     """The product of a trie of terms and a Levenshtein automaton, made as words are read."""
 
@@ -125,6 +134,7 @@ def _quoted(words: list[str], numbers: np.ndarray, i: int, begin: int, end: int)
 
 def evidence(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
     """For each text: the weight of abusive and of quoted hits, and the heaviest window, all as logarithms."""
+    texts = [_with_blanks(text) for text in texts]
     out = np.zeros((len(texts), 3))
     data = np.frombuffer("\n".join([*texts, ""]).encode(), dtype=np.uint8)
     cuts = np.concatenate([[0], np.flatnonzero((data == 32) | (data == 10)) + 1])

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import random
 
-from mrrkit.llm.toxicity import Lexicon, learn_lexicon
+from mrrkit.llm.toxicity import Lexicon, evidence, learn_lexicon
+
+
+def test_any_white_space_parts_words():
+    lexicon = Lexicon([("zwockel", False, 2.0)])
+    found = evidence(lexicon, [f"you{space}zwockel{space}there" for space in " \n\t\r\xa0\u2003\u3000"])
+    assert found[0, 0] > 0 and (found == found[0]).all()
 
 
 def test_words_may_be_misspelled_although_their_stem_is_known(spark):
