@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.llm.byte_bpe import round_trip_digests
+from mrrkit.llm.centroid_clusters import cluster_vectors
+from mrrkit.llm.jaccard_join import similar_documents
 from mrrkit.llm.line_dedup import remove_repeated_lines
 from mrrkit.llm.metric_search import largest_inner_products
 from mrrkit.llm.mixing import mix_sources
@@ -20,6 +22,7 @@ from mrrkit.llm.near_duplicates import near_duplicates
 from mrrkit.llm.permutation_search import nearest_by_cosine
 from mrrkit.llm.quality import score_quality
 from mrrkit.llm.secrets import secret_digests
+from mrrkit.llm.source_divergence import source_divergence
 from mrrkit.llm.token_files import token_files_round_trip
 from mrrkit.llm.toxicity import score_toxicity
 
@@ -85,3 +88,15 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return (remove_repeated_lines(table(spark, source_dir, "documents"))
             .select("doc_id", "n_lines", "n_removed", "text"))
+
+
+def similar_document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similar_documents(table(spark, source_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cluster_vectors(table(spark, source_dir, "embeddings"))
+
+
+def divergence_of_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_divergence(table(spark, source_dir, "documents"))
