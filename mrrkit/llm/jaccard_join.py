@@ -3,8 +3,8 @@
 Documents are linked when 100 * |A and B| >= 85 * |A or B| for their sets of four-word shingles. Then B lacks at most
 15 % of A's shingles, so whichever of A's shingles are looked at, B has all of them but so many. The join uses this twice:
 
-1. Each set lists shingles in the order of their fingerprints, twice as many as a partner may lack. A partner has
-   at least half of them, and has them early in its own list. Documents with fewer that occur elsewhere link with nothing.
+1. Each set lists its first shingles by fingerprint, half as many again as a partner may lack. A partner has
+   a third of them at least, and early in its own list. Documents with fewer that occur elsewhere link with nothing.
 2. For the rest, shingles are counted and ordered, rarest first. A document's prefix is one shingle longer than what a partner
    may lack, so linked documents meet on a shingle of both prefixes. What comes before a shingle bounds what two documents
    that first meet there can share. As words that were changed in a copy come first, the places of unlike copies give
@@ -49,7 +49,8 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", AT_ONCE):
         sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist(), WORDS)
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        listed = 2 * (sizes * (100 - PERCENT) // 100) + 1
+        lack = sizes * (100 - PERCENT) // 100
+        listed = lack + lack // 2 + 1
         yield pa.RecordBatch.from_pydict({
             "doc_id": part.column("doc_id"),
             "hash": part.column("hash"),
@@ -66,25 +67,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
-def _with_partners(classes: DataFrame) -> DataFrame:
-    """The classes (id, n, row) that may be linked with another, going by their first shingles.
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """(id, n, doc_id, hash): one row of each set that may be linked with another, going by their first shingles.
 
-    A partner has all of them but those it may lack. The i-th that both have is among the partner's own first
-    shingles if i is at most what the set may lack of the partner, plus one; the smallest partner sets that bound.
+    A partner has all that are listed but those it may lack. They are among its own first ones, too, up to
+    the number that it lists beyond what may be lacking; the smallest partner lists fewest. Copies meet each
+    other on every shingle and stay.
     """
-    listed = classes.select("id", F.explode("first").alias("shingle"))
+    listed = rows.select("id", F.explode("first").alias("shingle"))
     common = listed.groupBy("shingle").count().where("count > 1").select("shingle")
-    least = F.least(F.size("first") - _may_lack(F.col("n")), _may_lack(F.ceil(F.col("n") * PERCENT / 100)) + 1)
     met = listed.join(common, "shingle").groupBy("id").agg(F.count("*").alias("met"))
-    return classes.join(met, "id").where(F.col("met") >= least).select("id", "n", "row")
+    one = rows.where("n > 0").groupBy("id").agg(F.min("n").alias("n"), F.min(F.struct("doc_id", "hash")).alias("row"))
+    least = F.floor(_may_lack(F.ceil(F.col("n") * PERCENT / 100)) / 2) + 1
+    return stored(one.join(met, "id").where(F.col("met") >= least).select("id", "n", "row.*"), "sets-with-partners")
 
 
 def _ordered_sets(texts: DataFrame) -> DataFrame:
     """(id, shared) for ``texts`` (id, text): the shingles that another text has, too, rarest first."""
-    shingles = stored(map_batches(texts, _sets, "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets").select(
+    shingles = stored(map_batches(texts, _sets, "id long, shingles array<long>"), "shingle-sets").select(
         "id", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    place = F.sort_array(F.collect_list(F.struct("texts", "shingle")))
+    place = F.sort_array(F.collect_set(F.struct("texts", "shingle")))
     return shingles.join(counts, "shingle").groupBy("id").agg(place["shingle"].alias("shared"))
 
 
@@ -160,11 +163,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("hash"))
     rows = stored(map_batches(texts, _hashes, "doc_id long, hash long, n long, id long, first array<long>"), "first-shingles")
-    classes = rows.where("n > 0").groupBy("id").agg(
-        F.min("n").alias("n"), F.min(F.struct("doc_id", "hash")).alias("row"), F.min("first").alias("first"))
-    wanted = checkpointed(_with_partners(classes))
-    row = wanted.select("id", "row.*")
-    one_of_each = texts.join(row, texts["doc_id"].eqNullSafe(row["doc_id"]) & (texts["hash"] == row["hash"])).select("id", "text")
+    wanted = _with_partners(rows)
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["hash"] == wanted["hash"])
+    one_of_each = texts.join(wanted, same).select("id", "text")
     sets = stored(_ordered_sets(one_of_each).join(wanted.select("id", "n"), "id"), "ordered-sets")
     component = connected_components(_links(sets))
     found = (rows.where("n > 0").join(component, "id", "left")
