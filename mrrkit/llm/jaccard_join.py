@@ -98,11 +98,12 @@ def _fit(a: str, b: str) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    x, y = [sets.select(F.col("id").alias(key), F.col("n").alias(f"n_{key}"), F.col("shared").alias(f"in_{key}")) for key in "ab"]
+    """Those of ``pairs`` (a, b) whose full sets are similar enough. Both sets are dealt by pair, so no hub is a hot key."""
+    pairs = stored(pairs, "pairs")
+    x, y = [pairs.join(sets.select(F.col("id").alias(key), F.col("n").alias(f"n_{key}"), F.col("shared").alias(f"in_{key}")), key)
+            for key in "ab"]
     both = F.size(F.array_intersect("in_a", "in_b"))
-    return (pairs.join(x, "a").join(y, "b").where((100 + PERCENT) * both >= PERCENT * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+    return (x.join(y, ["a", "b"]).where((100 + PERCENT) * both >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def _links(sets: DataFrame) -> DataFrame:
         hubs = now.groupBy("shingle").agg(F.max_by(item, merit).alias("x"))
         near = (now.select("shingle", item.alias("y")).join(hubs, "shingle").where(_fit("x", "y"))
                 .select(F.col("x.group").alias("a"), F.col("y.group").alias("group")).distinct())
-        near = near.join(members, "group").where("a <> id").select("a", F.col("id").alias("b"))
+        near = near.join(members, "group").where("a <> id").select("a", F.col("id").alias("b")).distinct()
         links = checkpointed(links.unionByName(_linked(near, sets)).distinct())
         before, found = found, links.count()
         if found == before:
@@ -149,7 +150,7 @@ def _links(sets: DataFrame) -> DataFrame:
               .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct())
     a, b = [members_now.select(F.col("group").alias(group), F.col("id").alias(key), F.col("component").alias(f"at_{key}"))
             for group, key in (("g", "a"), ("h", "b"))]
-    rest = groups.join(a, "g").join(b, "h").where("a <> b and at_a <> at_b").select("a", "b")
+    rest = groups.join(a, "g").join(b, "h").where("a <> b and at_a <> at_b").select("a", "b").distinct()
     return links.unionByName(_linked(rest, sets))
 
 
