@@ -25,14 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.llm.components import connected_components
 from mrrkit.llm.near_duplicates import AT_ONCE, mix, shingle_sets
+from mrrkit.llm.set_links import components_of_rows, connecting_links, rarest_first, texts_of
 from mrrkit.llm.shared import checkpointed, map_batches, slices, stored
 
 WORDS = 4
 PERCENT = 85
-#: Groups that are still apart on a shingle are compared pair by pair once that makes at most so many pairs for each of them.
-PAIRS_EACH = 4
 
 
 def _may_lack(size: Column) -> Column:
@@ -82,30 +80,6 @@ def _with_partners(rows: DataFrame) -> DataFrame:
     return stored(one.join(met, "id").where(F.col("met") >= least).select("id", "n", "row.*"), "sets-with-partners")
 
 
-def _ordered_sets(texts: DataFrame) -> DataFrame:
-    """(id, shared) for ``texts`` (id, text): the shingles that another text has, too, rarest first."""
-    shingles = stored(map_batches(texts, _sets, "id long, shingles array<long>"), "shingle-sets").select(
-        "id", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    place = F.sort_array(F.collect_set(F.struct("texts", "shingle")))
-    return shingles.join(counts, "shingle").groupBy("id").agg(place["shingle"].alias("shared"))
-
-
-def _fit(a: str, b: str) -> Column:
-    """Whether sets that first meet in these places can be linked; ``left`` counts the shingles from the place on."""
-    size, other, left, rest = [F.col(f"{side}.{name}") for name in ("n", "left") for side in (a, b)]
-    return F.least(left, rest) * (100 + PERCENT) >= PERCENT * (size + other)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough. Both sets are dealt by pair, so no hub is a hot key."""
-    pairs = stored(pairs, "pairs")
-    x, y = [pairs.join(sets.select(F.col("id").alias(key), F.col("n").alias(f"n_{key}"), F.col("shared").alias(f"in_{key}")), key)
-            for key in "ab"]
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    return (x.join(y, ["a", "b"]).where((100 + PERCENT) * both >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
-
-
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between ``sets`` (id, n, shared) that connect whatever is connected by links at all."""
     alone = F.col("n") - F.size("shared")
@@ -114,44 +88,9 @@ def _links(sets: DataFrame) -> DataFrame:
     groups = members.groupBy("n", "alone", "prefix").agg(F.min("id").alias("group"))
     members = checkpointed(members.join(groups, ["n", "alone", "prefix"]).select("group", "id"))
     lists = stored(groups.select("group", "n", "alone", F.posexplode("prefix").alias("place", "shingle"))
-                   .select("shingle", "group", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left")), "prefixes")
-
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    found = 0
-    while True:
-        component = connected_components(links)
-        members_now = members.join(component, "id", "left").select(
-            "group", "id", F.coalesce("component_id", "id").alias("component"))
-        span = members_now.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        now = lists.join(span, "group")
-        apart = (now.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.count("*").alias("groups"))
-                 .where("least < most").select("shingle", "groups", "most"))
-        now = checkpointed(now.join(apart, "shingle"))
-        pairs, each = now.agg(F.sum("groups"), F.count("*")).first()
-        if not each:
-            return links
-        item = F.struct("group", "n", "left", "low", "high")
-        if pairs <= PAIRS_EACH * each:
-            break
-        # The first hub of a shingle is the group in the earliest place, later ones are outside the component of the others.
-        merit = F.struct((F.col("high") == F.col("most")) if found else F.lit(True), F.col("left") / F.col("n"), "group")
-        hubs = now.groupBy("shingle").agg(F.max_by(item, merit).alias("x"))
-        near = (now.select("shingle", item.alias("y")).join(hubs, "shingle").where(_fit("x", "y"))
-                .select(F.col("x.group").alias("a"), F.col("y.group").alias("group")).distinct())
-        near = near.join(members, "group").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-        links = checkpointed(links.unionByName(_linked(near, sets)).distinct())
-        before, found = found, links.count()
-        if found == before:
-            break
-
-    x, y = [now.select("shingle", item.alias(side)) for side in "xy"]
-    differ = F.least("x.low", "y.low") < F.greatest("x.high", "y.high")
-    groups = (x.join(y, "shingle").where((F.col("x.group") <= F.col("y.group")) & differ & _fit("x", "y"))
-              .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct())
-    a, b = [members_now.select(F.col("group").alias(group), F.col("id").alias(key), F.col("component").alias(f"at_{key}"))
-            for group, key in (("g", "a"), ("h", "b"))]
-    rest = groups.join(a, "g").join(b, "h").where("a <> b and at_a <> at_b").select("a", "b").distinct()
-    return links.unionByName(_linked(rest, sets))
+                   .select(F.col("shingle").alias("key"), "group", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left")), "prefixes")
+
+    return connecting_links(lists, members, sets, PERCENT)
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -165,14 +104,6 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("hash"))
     rows = stored(map_batches(texts, _hashes, "doc_id long, hash long, n long, id long, first array<long>"), "first-shingles")
     wanted = _with_partners(rows)
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["hash"] == wanted["hash"])
-    one_of_each = texts.join(wanted, same).select("id", "text")
-    sets = stored(_ordered_sets(one_of_each).join(wanted.select("id", "n"), "id"), "ordered-sets")
-    component = connected_components(_links(sets))
-    found = (rows.where("n > 0").join(component, "id", "left")
-             .groupBy("id", F.coalesce("component_id", "id").alias("component")).agg(F.min("doc_id").alias("doc_id")))
-    least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = found.join(least, "component").select("id", "component_id")
-    return (rows.join(found, "id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    shingles = stored(map_batches(texts_of(texts, wanted), _sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = stored(rarest_first(shingles).join(wanted.select("id", "n"), "id"), "ordered-sets")
+    return components_of_rows(rows, _links(sets)).select("doc_id", F.col("n").alias("n_shingles"), "component_id")

@@ -7,13 +7,11 @@ Documents are linked when 100 * |A and B| >= 75 * |A or B|; linked documents for
    hashed bin, where the smallest value stays; later rounds only fill bins that are still empty, and a last round
    per bin makes sure that each coordinate is filled, however small the set.
 2. Documents with equal sets are one class from here on, so copies cost nothing more.
-3. Sketches are cut into bands. Classes that agree on a band share a bucket. The two members that meet most others are
-   the bucket's hubs: as a rule those nearest to the original of its copies. Every member is compared with the hubs.
-4. Other members need a comparison with each other only if they aren't connected yet and could be linked at all. What
-   two of them share is either in the hubs as well, which bounds the size that a partner may have, or there is a
-   shingle that both have and the hubs haven't. Members are joined on such shingles, by as many of each as the threshold calls
-   for. So neither many near copies nor a passage that many texts share leads to comparisons of all with all.
-5. Every comparison is made on the full sets. Sets are 64-bit fingerprints of shingles.
+3. Sketches are cut into bands. Classes that agree on a band share a bucket and may be linked.
+4. The members of each bucket are compared on their full sets of 64-bit fingerprints, first with the member that has most in common
+   with others, as a rule the original of its copies. Members that are still apart are compared with each other, unless so many of their
+   shingles occur nowhere else that they can't be linked: see :mod:`mrrkit.llm.set_links`. So neither many near copies nor
+   a passage that many texts share leads to comparisons of all with all.
 """
 
 from __future__ import annotations
@@ -23,19 +21,17 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.llm.components import connected_components
-from mrrkit.llm.shared import checkpointed, map_batches, slices, stored
+from mrrkit.llm.set_links import components_of_rows, connecting_links, rarest_first, texts_of
+from mrrkit.llm.shared import map_batches, slices, stored
 
 WORDS = 5
 PERCENT = 75
 #: 32 bands of 4 coordinates: a pair at similarity 0.75 is missed by all of them once in 190,000 times.
 BANDS, ROWS = 32, 4
 SKETCH = BANDS * ROWS
-#: So many members of a bucket make a shingle common there.
-COMMON = 16
 #: Bytes of text whose running sums are held at a time.
 AT_ONCE = 1 << 20
 
@@ -124,13 +120,14 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text: the size of its set, a key that equal sets share, and the keys of its bands."""
     for part in slices(batches, "text", AT_ONCE):
         sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
         yield pa.RecordBatch.from_pydict({
             "doc_id": part.column("doc_id"),
-            "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "set_a": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-            "set_b": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+            "hash": part.column("hash"),
+            "n": pa.array([len(s) for s in sets], pa.int64()),
+            "id": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
             "bands": pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
         })
 
@@ -139,114 +136,34 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", AT_ONCE):
         sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
         yield pa.RecordBatch.from_pydict({
-            "id": part.column("doc_id"),
+            "id": part.column("id"),
             "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
         })
 
 
-def _sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
-    """(id, shingles) of the documents whose ``doc_id`` is in ``ids``."""
-    return stored(map_batches(documents.join(ids.distinct(), "doc_id", "left_semi"), _sets,
-                              "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
-
-
-def _shared(x: str, y: str) -> Column:
-    return F.size(F.array_intersect(x, y))
-
-
-def _linked(x: str, y: str) -> Column:
-    """Whether two sets are similar enough."""
-    return 100 * _shared(x, y) >= PERCENT * (F.size(x) + F.size(y) - _shared(x, y))
-
-
-def _rest_of_hubs(compared: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs (a, b) that may be linked though their ends are in different components.
-
-    ``compared`` has each pair of hubs (a, c) with each member b of their buckets, the size m of its set, ``own``: what
-    it has and the hubs haven't, and ``both``, the size of the rest. Linked sets share three quarters of either. What
-    they share beyond the hubs is at least ``must``, so one of the ``own`` less ``must`` plus 1 first in any fixed
-    order is in both. The order is that of the fingerprints, with those last that many members have.
-    """
-    members = (compared.join(found.select(F.col("id").alias("b"), "component_id"), "b", "left")
-               .select(F.struct("a", "c").alias("hub"), F.col("b").alias("id"), "m", "both", "own",
-                       F.coalesce("component_id", "b").alias("component")))
-    group = members.groupBy("hub").agg(F.min("component").alias("c"), F.max("component").alias("d"),
-                                       F.min("m").alias("least")).where("c < d").select("hub", "least")
-    members = members.join(group, "hub")
-
-    must = F.greatest(F.lit(1), F.ceil(F.col("m") * PERCENT / 100 - F.col("both")))
-    first = F.explode(F.slice("own", F.lit(1), F.greatest(F.lit(0), F.size("own") - must + 1).cast("int")))
-    common = (members.select("hub", first.alias("shingle")).groupBy("hub", "shingle").count()
-              .where(F.col("count") >= COMMON).groupBy("hub").agg(F.collect_list("shingle").alias("common")))
-    members = members.join(common, "hub", "left").withColumn("own", F.when(F.col("common").isNull(), F.col("own")).otherwise(
-        F.concat(F.array_except("own", "common"), F.array_intersect("own", "common")))).drop("common")
-    listed = members.select("hub", "id", "m", "component", first.alias("shingle"))
-    met = (listed.groupBy("hub", "shingle").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-           .where("c < d").select("hub", "shingle"))
-    listed = checkpointed(listed.join(met, ["hub", "shingle"]))
-    beyond = _alike(listed, ["hub", "shingle"], F.lit(True))
-
-    # Sets of n and m that share no more than ``both`` are linked only if n is at most this.
-    most = F.floor(F.col("both") * (100 + PERCENT) / PERCENT - F.col("m"))
-    inside = checkpointed(members.withColumn("most", most).where("most >= least").drop("own", "both"))
-    within = _alike(inside, ["hub"], (F.col("m") <= F.col("other_most")) & (F.col("other_m") <= F.col("most")))
-    return beyond.unionByName(within).distinct()
-
-
-def _alike(members: DataFrame, keys: list[str], also: Column) -> DataFrame:
-    """The pairs (a, b) of members with equal keys, but different components, whose sizes allow for a link."""
-    other = members.select(*keys, *[F.col(c).alias(f"other_{c}") for c in members.columns if c not in keys])
-    sizes = (100 * F.col("m") >= PERCENT * F.col("other_m")) & (100 * F.col("other_m") >= PERCENT * F.col("m"))
-    apart = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-    return (members.join(other, keys).where(apart & sizes & also)
-            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of ``documents`` (doc_id, text).
+    """doc_id, n_shingles, component_id, kept and text_hash for each row of ``documents`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that can be reached over links, the document itself included, and
-    ``kept`` marks that document. Null texts and texts without words have no shingles and link with nothing. Rows
-    with the same doc_id count as one document whose rows are linked; a row without doc_id keeps a null
-    component_id and is kept. Other columns are ignored.
+    ``kept`` marks that document. Null texts and texts without words have no shingles and link with nothing. Rows that
+    share a doc_id but not their text are linked only if their texts are; ``text_hash`` tells them apart. A row without
+    doc_id keeps a null component_id and is kept. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(map_batches(
-        texts, _sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
-    known = rows.where("doc_id is not null and n_shingles > 0")
-    same_set = ["set_a", "set_b", "n_shingles"]
-    classes = known.groupBy(*same_set).agg(F.min("doc_id").alias("id"))
-    copies = (known.select("doc_id", *same_set).join(classes, same_set).where("doc_id <> id")
-              .select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
-
-    banded = known.join(classes.withColumnRenamed("id", "doc_id"), ["doc_id", *same_set], "left_semi")
-    keys = banded.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    crowded = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(keys.join(crowded, "bucket"), "buckets")
-    # The original of many copies meets them more often than they meet each other.
-    known_to = members.groupBy("id").agg(F.sum("members").alias("met"))
-    members = stored(members.join(known_to, "id").select("bucket", "id", "met"), "buckets")
-
-    place = F.struct("met", "id")
-    first = members.groupBy("bucket").agg(F.max(place).alias("first"))
-    second = (members.join(first, "bucket").where(F.col("id") != F.col("first.id"))
-              .groupBy("bucket").agg(F.first("first.id").alias("a"), F.max(place)["id"].alias("c")))
-    near = checkpointed(members.join(second, "bucket").where("id <> a")
-                        .select("a", F.when(F.col("c") == F.col("id"), F.col("a")).otherwise(F.col("c")).alias("c"),
-                                F.col("id").alias("b")).distinct())
-    sets = _sets_of(near.select(F.explode(F.array("a", "b", "c")).alias("doc_id")), texts)
-    x, y, z = [sets.select(F.col("id").alias(key), F.col("shingles").alias(name)) for key, name in ("ax", "by", "cz")]
-    compared = stored(near.join(x, "a").join(z, "c").join(y, "b").select(
-        "a", "b", "c", F.size("y").alias("m"), _linked("x", "y").alias("to_a"), _linked("z", "y").alias("to_c"),
-        F.array_except(F.array_except("y", "x"), "z").alias("own")).withColumn("both", F.col("m") - F.size("own")), "hubs")
-    links = checkpointed(compared.where("to_a").select("a", "b")
-                         .unionByName(compared.where("to_c").select(F.col("c").alias("a"), "b")).distinct())
-    rest = checkpointed(_rest_of_hubs(compared, connected_components(links)))
-    sets = _sets_of(rest.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
-    x, y = [sets.select(F.col("id").alias(key), F.col("shingles").alias(name)) for key, name in ("ax", "by")]
-    links = links.unionByName(rest.join(x, "a").join(y, "b").where(_linked("x", "y")).select("a", "b"))
-
-    found = connected_components(links.unionByName(copies)).withColumnRenamed("id", "doc_id")
-    return (rows.select("doc_id", "n_shingles").join(found, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("hash"))
+    rows = stored(map_batches(texts, _sketches, "doc_id long, hash long, n long, id long, bands array<long>"), "sketches")
+    classes = stored(rows.where("n > 0").groupBy("id").agg(
+        F.min("n").alias("n"), F.min(F.struct("doc_id", "hash")).alias("row"), F.min("bands").alias("bands")), "different-sets")
+    keys = classes.select("id", F.explode("bands").alias("key"))
+    crowded = keys.groupBy("key").count().where("count > 1").select("key")
+    buckets = stored(keys.join(crowded, "key"), "buckets")
+    wanted = stored(classes.join(buckets.select("id").distinct(), "id").select("id", "n", "row.*"), "candidates")
+
+    shingles = stored(map_batches(texts_of(texts, wanted), _sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = stored(rarest_first(shingles).join(wanted.select("id", "n"), "id"), "ordered-sets")
+    lists = stored(buckets.join(sets.select("id", "n", F.size("shared").cast("long").alias("left")), "id")
+                   .withColumnRenamed("id", "group"), "lists")
+    links = connecting_links(lists, sets.select(F.col("id").alias("group"), "id"), sets, PERCENT)
+    return components_of_rows(rows, links).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+        F.col("hash").alias("text_hash"))
