@@ -33,12 +33,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays, and one row of those that share a doc_id."""
-    others = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(others, "doc_id", "left_anti")
-    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(again, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """One document of each group of near duplicates stays, and one of rows that repeat both doc_id and text."""
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    left = hashed.join(near_duplicates(docs).where("not kept").select("doc_id", "text_hash").distinct(),
+                       ["doc_id", "text_hash"], "left_anti")
+    again = hashed.where("doc_id is not null").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
+    once = left.join(again, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return left.join(again, ["doc_id", "text_hash"], "left_anti").unionByName(once).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
