@@ -65,7 +65,7 @@ def revenue_concentration(customer_month: DataFrame) -> DataFrame:
 
 def revenue_by_currency(orders: DataFrame) -> DataFrame:
     """Bookings per checkout currency and month: gross local, net of tax local, and in EUR."""
-    net_local = F.col("gross_amount") / (F.lit(1.0) + F.col("tax_percentage"))
+    net_local = F.try_divide("gross_amount", F.lit(1.0) + F.col("tax_percentage"))
     return orders.groupBy("currency", month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("orders"),
         round2(F.sum("gross_amount")).alias("gross_local"),
@@ -81,7 +81,7 @@ def tax_by_country(orders: DataFrame, subscriptions: DataFrame, users: DataFrame
     subscription and user dimension, which carries the country.
     """
     net = net_revenue("gross_amount", "tax_percentage", "exchange_rate")
-    tax = (F.col("gross_amount") - F.col("gross_amount") / (F.lit(1.0) + F.col("tax_percentage"))) * F.col(
+    tax = (F.col("gross_amount") - F.try_divide("gross_amount", F.lit(1.0) + F.col("tax_percentage"))) * F.col(
         "exchange_rate")
     per_sub = orders.groupBy("subscription_id", F.year(month_start("order_date")).cast("long").alias("order_year")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(tax).alias("tax"), F.sum(net).alias("net"),

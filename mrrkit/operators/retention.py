@@ -172,10 +172,13 @@ def signup_to_cohort_gap(users: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 
 def customer_lifetime(customer_month: DataFrame, spine: DataFrame) -> DataFrame:
-    """One row per customer: first and last active month, months active, lifetime MRR, reactivations, still active."""
-    steps = broadcast_spine(spine.select(
-        "reporting_month", "month_index",
-        (F.col("month_index") == F.max("month_index").over(Window.partitionBy())).alias("_is_last")))
+    """One row per customer: first and last active month, months active, lifetime MRR, reactivations, still active.
+
+    A customer is still active who has MRR in the latest month in which anyone has.
+    """
+    latest = customer_month.where("mrr > 0").agg(F.max("reporting_month").alias("reporting_month"), F.lit(True).alias("last"))
+    steps = broadcast_spine(spine.join(latest, "reporting_month", "left").select(
+        "reporting_month", "month_index", F.coalesce("last", F.lit(False)).alias("_is_last")))
     cm = customer_month.select("customer_id", "reporting_month", cents("mrr").alias("c")).join(steps,
                                                                                               "reporting_month")
     w = Window.partitionBy("customer_id").orderBy("month_index")
@@ -298,7 +301,7 @@ SELECT customer_id, min(CASE WHEN mrr > 0 THEN reporting_month END) AS first_act
        max(CASE WHEN mrr > 0 THEN reporting_month END) AS last_active_month,
        count(*) FILTER (WHERE mrr > 0) AS active_months, round(sum(mrr) * 100) / 100 AS lifetime_mrr,
        count(*) FILTER (WHERE mrr > 0 AND COALESCE(prev, 0) = 0 AND reporting_month > first_active) AS reactivations,
-       COALESCE(bool_or(mrr > 0 AND month_index = (SELECT max(month_index) FROM month_spine)), false) AS active_at_end
+       COALESCE(bool_or(mrr > 0 AND reporting_month = (SELECT max(reporting_month) FROM customer_month_mrr WHERE mrr > 0)), false) AS active_at_end
 FROM (SELECT m.*, s.month_index,
              CASE WHEN lag(s.month_index) OVER w = s.month_index - 1 THEN lag(m.mrr) OVER w END AS prev,
              min(CASE WHEN m.mrr > 0 THEN m.reporting_month END) OVER (PARTITION BY m.customer_id) AS first_active

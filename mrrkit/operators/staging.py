@@ -18,12 +18,12 @@ CLEAN_ORDER_COLUMNS = ["order_id", "subscription_id", "order_date", "gross_amoun
                        "tax_percentage"]
 
 
-def stage_order_rows(checkouts: DataFrame) -> DataFrame:
-    """Typed checkout rows before de-duplication (one output row per input row)."""
+def stage_order_rows(checkouts: DataFrame, *keep: str) -> DataFrame:
+    """Typed checkout rows before de-duplication (one output row per input row), with the raw columns to ``keep``."""
     dtype = checkouts.schema["order_date"].dataType
     # The JSON text is parsed once in its own projection; the fields are read from that struct.
     parsed = checkouts.select("order_id", "subscription_id", "order_date", "gross_amount",
-                              metadata_text_fields("checkout_metadata").alias("_meta"))
+                              metadata_text_fields("checkout_metadata").alias("_meta"), *keep)
     currency, rate, tax = typed_metadata_fields("_meta")
     return parsed.select(
         F.col("order_id"),
@@ -33,6 +33,7 @@ def stage_order_rows(checkouts: DataFrame) -> DataFrame:
         currency,
         rate,
         F.coalesce(tax, F.lit(0.0)).alias("tax_percentage"),
+        *keep,
     )
 
 
@@ -86,12 +87,20 @@ def _meta(field: str) -> str:
     return f"CASE WHEN json_valid(checkout_metadata) THEN json_extract_string(checkout_metadata, '$.{field}') END"
 
 
-STAGED_ORDER_ROWS_CTE = f"""
-staged_order_rows AS (
-  SELECT order_id, subscription_id, {utc_day('order_date')} AS order_date, gross_amount,
+_STAGED_COLUMNS = f"""order_id, subscription_id, {utc_day('order_date')} AS order_date, gross_amount,
          {_meta('currency')} AS currency,
          TRY_CAST({_meta('exchange_rate')} AS DOUBLE) AS exchange_rate,
-         COALESCE(TRY_CAST({_meta('tax_percentage')} AS DOUBLE), 0.0) AS tax_percentage
+         COALESCE(TRY_CAST({_meta('tax_percentage')} AS DOUBLE), 0.0) AS tax_percentage"""
+
+STAGED_ORDER_ROWS_CTE = f"""
+staged_order_rows AS (
+  SELECT {_STAGED_COLUMNS}
+  FROM checkouts)
+"""
+
+LANDED_ORDER_ROWS_CTE = f"""
+landed_order_rows AS (
+  SELECT {_STAGED_COLUMNS}, loaded_at
   FROM checkouts)
 """
 

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import anomalies, approx, checks, forecast, insights, quality, reports, retention
+from mrrkit.operators import (
+    anomalies, approx, checks, drivers, forecast, insights, quality, reconciliation, reports, retention,
+)
+from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.models import RevenueModels
 
 
@@ -419,3 +422,21 @@ def quick_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 def logo_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers lost per month as a share of opening customers."""
     return retention.logo_churn_by_month(_models(spark, source_dir).customer_bridge)
+
+
+def movement_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subscriptions behind each customer's MRR movement."""
+    m = _models(spark, source_dir)
+    return drivers.movement_drilldown(m.movements, m.schedule, m.spine)
+
+
+def expansion_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expansion and contraction per month, split into seats and revenue per seat."""
+    m = _models(spark, source_dir)
+    return drivers.expansion_drivers(m.schedule, m.spine)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue from landed checkouts to the schedule, step by step."""
+    m = _models(spark, source_dir)
+    return reconciliation.revenue_reconciliation(stage_order_rows(m.sources.checkouts), m.subscriptions, m.users, m.order_revenue)

@@ -29,8 +29,9 @@ def _waiting_orders(spark: SparkSession, dimensions: RawSources, store_dir: str,
     dated = dimensions.subscriptions.where(F.col("start_date").isNotNull()).select("subscription_id")
     scheduled = (read_or_empty(spark, f"{store_dir}/revenue_schedule", f"{SCHEDULE_DDL}, batch string")
                  .where(others & (F.col("subscription_month_number") == 0)).select("order_id", "subscription_id"))
-    return (read_staged(spark, f"{store_dir}/staged_orders").where(others)
-            .join(scheduled, ["order_id", "subscription_id"], "left_anti")
+    staged = read_staged(spark, f"{store_dir}/staged_orders").where(others)
+    same = staged["order_id"].eqNullSafe(scheduled["order_id"]) & (staged["subscription_id"] == scheduled["subscription_id"])
+    return (staged.join(scheduled, same, "left_anti")
             .join(dated, "subscription_id", "left_semi").select(*CLEAN_ORDER_COLUMNS))
 
 

@@ -7,5 +7,6 @@ where it left off.
 """
 
 from mrrkit.streaming.jobs import stream_clean_orders, stream_metadata_anomalies, stream_monthly_bridge
+from mrrkit.streaming.quarantine import stream_quarantine_orders
 
-__all__ = ["stream_clean_orders", "stream_metadata_anomalies", "stream_monthly_bridge"]
+__all__ = ["stream_clean_orders", "stream_metadata_anomalies", "stream_monthly_bridge", "stream_quarantine_orders"]

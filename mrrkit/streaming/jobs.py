@@ -26,7 +26,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
             .option("latestFirst", False).parquet(landing_dir))
 
 
-def _run(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def run_stream(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     """Start the stream; with ``available_now`` also wait until it has worked off what has landed."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -50,7 +50,7 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, output_dir: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         add_batch(batch, table, f"stream-{batch_id:08d}")
 
-    query = _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/staged_orders_checkpoint", available_now)
+    query = run_stream(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/staged_orders_checkpoint", available_now)
     return staged_orders(spark, table) if available_now else query
 
 
@@ -72,8 +72,8 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_table(issue_rows(batch, ["loaded_day"]), table)
 
-    query = _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
-                 f"{output_dir}/metadata_anomalies_checkpoint", available_now)
+    query = run_stream(counts.writeStream.outputMode("complete").foreachBatch(each_batch),
+                       f"{output_dir}/metadata_anomalies_checkpoint", available_now)
     if not available_now:
         return query
     return read_or_empty(spark, table, "loaded_day date, issue string, rows bigint")
@@ -99,7 +99,7 @@ def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: Raw
         bridge = apply_orders(spark, fresh, dimensions, f"{output_dir}/bridge_state", tag)
         write_table(bridge, bridge_path)
 
-    query = _run(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
+    query = run_stream(rows.writeStream.foreachBatch(each_batch), f"{output_dir}/monthly_bridge_checkpoint", available_now)
     return spark.read.parquet(bridge_path) if available_now else query
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from mrrkit.operators import (
-    anomalies, approx, checks, cohorts, insights, marts, movements, quality, reports, retention, revenue, staging,
+    anomalies, approx, checks, cohorts, drivers, insights, marts, movements, quality, reconciliation, reports, retention,
+    revenue, staging,
 )
 from mrrkit.plans import catalog, jobs, restatement
 from mrrkit.streaming import jobs as stream_jobs
@@ -73,6 +74,9 @@ PAIRS = {
     "cumulative_cohort_revenue": (catalog.cumulative_cohort_revenue, retention.CUMULATIVE_COHORT_REVENUE_SQL),
     "signup_to_cohort_gap": (catalog.signup_to_cohort_gap, retention.SIGNUP_TO_COHORT_GAP_SQL),
     "customer_lifetime": (catalog.customer_lifetime, retention.CUSTOMER_LIFETIME_SQL),
+    "movement_drilldown": (catalog.movement_drilldown, drivers.MOVEMENT_DRILLDOWN_SQL),
+    "expansion_drivers": (catalog.expansion_drivers, drivers.EXPANSION_DRIVERS_SQL),
+    "revenue_reconciliation": (catalog.revenue_reconciliation, reconciliation.REVENUE_RECONCILIATION_SQL),
     "retention_projection": (catalog.retention_projection, retention.RETENTION_PROJECTION_SQL),
     "top_customers_by_mrr": (catalog.top_customers_by_mrr, insights.TOP_CUSTOMERS_BY_MRR_SQL),
     "revenue_concentration": (catalog.revenue_concentration, insights.REVENUE_CONCENTRATION_SQL),
@@ -94,7 +98,8 @@ PAIRS = {
 
 # The core chain is also checked on the odd tables (nulls, repeated rows and keys).
 ODD_NAMES = ["clean_orders", "clean_users", "order_revenue", "revenue_schedule", "mrr_movements", "monthly_bridge",
-             "segment_retention", "cohort_retention", "run_data_tests", "source_anomalies", "metadata_anomalies"]
+             "segment_retention", "cohort_retention", "run_data_tests", "source_anomalies", "metadata_anomalies", "movement_drilldown",
+             "expansion_drivers", "revenue_reconciliation", "customer_lifetime"]
 
 
 @pytest.fixture(scope="module")
