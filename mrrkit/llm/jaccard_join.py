@@ -5,15 +5,8 @@ Documents are linked when 100 * |A and B| >= 85 * |A or B| for their sets of fou
 
 1. Each set lists its first shingles by fingerprint, half as many again as a partner may lack. A partner has
    a third of them at least, and early in its own list. Documents with fewer that occur elsewhere link with nothing.
-2. For the rest, shingles are counted and ordered, rarest first. A document's prefix is one shingle longer than what a partner
-   may lack, so linked documents meet on a shingle of both prefixes. What comes before a shingle bounds what two documents
-   that first meet there can share. As words that were changed in a copy come first, the places of unlike copies give
-   them away before they are compared.
-
-Documents of equal size with equal prefixes are one group, which stands in the lists of its shingles once. On each shingle,
-the group in the earliest place, as a rule the original of its copies, is compared with the others. Groups that
-this connects need no more comparisons, so thousands of copies don't lead to millions of pairs. This goes on while it saves work;
-then all pairs of groups that are still apart, and pass the bounds, are expanded to their members and verified on full sets.
+2. The rest are joined on prefixes of their sets, rarest shingles first: documents with equal prefixes and sizes are one
+   group, pairs of groups are filtered, and their members are verified on full sets. See :mod:`mrrkit.llm.set_links`.
 """
 
 from __future__ import annotations
@@ -22,22 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.llm.near_duplicates import AT_ONCE, mix, shingle_sets
-from mrrkit.llm.set_links import components_of_rows, connecting_links, rarest_first, texts_of
-from mrrkit.llm.shared import checkpointed, map_batches, slices, stored
+from mrrkit.llm.set_links import components_of_rows, connecting_links, may_lack, rarest_first, texts_of
+from mrrkit.llm.shared import map_batches, slices, stored
 
 WORDS = 4
 PERCENT = 85
 
 
-def _may_lack(size: Column) -> Column:
-    """How many shingles of a set of that size a linked set may lack."""
-    return F.floor(size * (100 - PERCENT) / 100)
-
-
 def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles ^ np.uint64(WORDS)).sum(dtype=np.uint64).view(np.int64))
 
@@ -76,23 +64,10 @@ def _with_partners(rows: DataFrame) -> DataFrame:
     common = listed.groupBy("shingle").count().where("count > 1").select("shingle")
     met = listed.join(common, "shingle").groupBy("id").agg(F.count("*").alias("met"))
     one = rows.where("n > 0").groupBy("id").agg(F.min("n").alias("n"), F.min(F.struct("doc_id", "hash")).alias("row"))
-    least = F.floor(_may_lack(F.ceil(F.col("n") * PERCENT / 100)) / 2) + 1
+    least = F.floor(may_lack(F.ceil(F.col("n") * PERCENT / 100), PERCENT) / 2) + 1
     return stored(one.join(met, "id").where(F.col("met") >= least).select("id", "n", "row.*"), "sets-with-partners")
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between ``sets`` (id, n, shared) that connect whatever is connected by links at all."""
-    alone = F.col("n") - F.size("shared")
-    prefix = F.slice("shared", F.lit(1), F.greatest(F.lit(0), _may_lack(F.col("n")) + 1 - alone).cast("int"))
-    members = sets.select("id", "n", alone.alias("alone"), prefix.alias("prefix")).where(F.size("prefix") > 0)
-    groups = members.groupBy("n", "alone", "prefix").agg(F.min("id").alias("group"))
-    members = checkpointed(members.join(groups, ["n", "alone", "prefix"]).select("group", "id"))
-    lists = stored(groups.select("group", "n", "alone", F.posexplode("prefix").alias("place", "shingle"))
-                   .select(F.col("shingle").alias("key"), "group", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left")), "prefixes")
-
-    return connecting_links(lists, members, sets, PERCENT)
-
-
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``documents`` (doc_id, text).
 
@@ -106,4 +81,4 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     wanted = _with_partners(rows)
     shingles = stored(map_batches(texts_of(texts, wanted), _sets, "id long, shingles array<long>"), "shingle-sets")
     sets = stored(rarest_first(shingles).join(wanted.select("id", "n"), "id"), "ordered-sets")
-    return components_of_rows(rows, _links(sets)).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return components_of_rows(rows, connecting_links(sets, PERCENT)).select("doc_id", F.col("n").alias("n_shingles"), "component_id")

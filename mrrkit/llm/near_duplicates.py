@@ -7,11 +7,9 @@ Documents are linked when 100 * |A and B| >= 75 * |A or B|; linked documents for
    hashed bin, where the smallest value stays; later rounds only fill bins that are still empty, and a last round
    per bin makes sure that each coordinate is filled, however small the set.
 2. Documents with equal sets are one class from here on, so copies cost nothing more.
-3. Sketches are cut into bands. Classes that agree on a band share a bucket and may be linked.
-4. The members of each bucket are compared on their full sets of 64-bit fingerprints, first with the member that has most in common
-   with others, as a rule the original of its copies. Members that are still apart are compared with each other, unless so many of their
-   shingles occur nowhere else that they can't be linked: see :mod:`mrrkit.llm.set_links`. So neither many near copies nor
-   a passage that many texts share leads to comparisons of all with all.
+3. Sketches are cut into bands. Only classes that agree with another on a band can be linked.
+4. These candidates are compared on their full sets of 64-bit fingerprints. Neither many near copies nor a passage that
+   many texts share leads to comparisons of all with all: see :mod:`mrrkit.llm.set_links`.
 """
 
 from __future__ import annotations
@@ -155,15 +153,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("n").alias("n"), F.min(F.struct("doc_id", "hash")).alias("row"), F.min("bands").alias("bands")), "different-sets")
     keys = classes.select("id", F.explode("bands").alias("key"))
     crowded = keys.groupBy("key").count().where("count > 1").select("key")
-    buckets = stored(keys.join(crowded, "key"), "buckets")
-    wanted = stored(classes.join(buckets.select("id").distinct(), "id").select("id", "n", "row.*"), "candidates")
-
+    banded = keys.join(crowded, "key").select("id").distinct()
+    wanted = stored(classes.join(banded, "id").select("id", "n", "row.*"), "candidates")
     shingles = stored(map_batches(texts_of(texts, wanted), _sets, "id long, shingles array<long>"), "shingle-sets")
     sets = stored(rarest_first(shingles).join(wanted.select("id", "n"), "id"), "ordered-sets")
-    lists = stored(buckets.join(sets.select("id", "n", F.size("shared").cast("long").alias("left")), "id")
-                   .withColumnRenamed("id", "group"), "lists")
-    links = connecting_links(lists, sets.select(F.col("id").alias("group"), "id"), sets, PERCENT)
-    return components_of_rows(rows, links).select(
+    return components_of_rows(rows, connecting_links(sets, PERCENT)).select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
         F.col("hash").alias("text_hash"))

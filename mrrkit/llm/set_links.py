@@ -1,9 +1,15 @@
-"""Exact links between similar sets, given the lists in which their members may meet.
+"""Exact links between similar sets, by a grouped prefix join.
 
-Two sets are linked when 100 * |A and B| >= percent * |A or B|. Whoever calls says which sets may be linked at all, by lists on which they
-meet, and how much two sets that meet on a list can have in common. On each list the set that can share most, as a rule the original of
-its copies, is compared with the others. Sets that this connects need no more comparisons, so thousands of copies don't lead to
-millions of pairs. This goes on while it saves work; then all pairs that are still apart and pass the bounds are compared.
+Two sets are linked when 100 * |A and B| >= percent * |A or B|; then each lacks at most 100 - percent of a hundred of the other's members.
+
+Members are counted and ordered, rarest first. A set's prefix is one member longer than what a linked set may lack, so linked sets meet
+on a member of both prefixes. What comes before it bounds what two sets that first meet there can share. As the words that were
+changed in a copy come first, the places of unlike copies give them away before they are compared.
+
+Sets of equal size with equal prefixes are one group, which stands in the lists of its members once. On each list the group in the
+earliest place, as a rule the original of its copies, is compared with the others. Groups that this connects need no more comparisons,
+so thousands of copies don't lead to millions of pairs. This goes on while it saves work; then all pairs of groups that are still apart,
+and pass the bounds, are expanded to their sets and verified in full.
 """
 
 from __future__ import annotations
@@ -16,10 +22,15 @@ from mrrkit.llm.shared import checkpointed, stored
 
 #: Sets that are still apart on a list are compared pair by pair once that makes at most so many pairs for each of them.
 PAIRS_EACH = 4
+#: Up to so many rows (three numbers each) are sent to all executors, to find their texts without shuffling all texts.
+MOST_SENT = 4_000_000
 
 
 def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, text) of the rows of ``texts`` (doc_id, hash, text) that ``wanted`` (id, doc_id, hash) names."""
+    wanted = wanted.select("id", "doc_id", "hash")
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["hash"] == wanted["hash"])
     return texts.join(wanted, same).select("id", "text")
 
@@ -47,12 +58,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (x.join(y, ["a", "b"]).where((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
-def connecting_links(lists: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all ``sets`` (id, n, shared) that are connected by links between those who meet on a list.
+def may_lack(size: Column, percent: int) -> Column:
+    """How many members of a set of that size a linked set may lack."""
+    return F.floor(size * (100 - percent) / 100)
+
 
-    ``lists`` has (key, group, n, left): the groups on each list, the size of their sets, and how much of them can be shared by
-    two that meet there. ``members`` has the sets (group, id) of each group.
+def connecting_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between ``sets`` (id, n, shared) that connect whatever is connected by links at all.
+
+    ``shared`` comes from :func:`rarest_first`; ``n`` is the size of the whole set.
     """
+    alone = F.col("n") - F.size("shared")
+    prefix = F.slice("shared", F.lit(1), F.greatest(F.lit(0), may_lack(F.col("n"), percent) + 1 - alone).cast("int"))
+    members = sets.select("id", "n", alone.alias("alone"), prefix.alias("prefix")).where(F.size("prefix") > 0)
+    groups = members.groupBy("n", "alone", "prefix").agg(F.min("id").alias("group"))
+    members = checkpointed(members.join(groups, ["n", "alone", "prefix"]).select("group", "id"))
+    lists = stored(groups.select("group", "n", "alone", F.posexplode("prefix").alias("place", "key"))
+                   .select("key", "group", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left")), "prefixes")
+
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     found = 0
     while True:
@@ -70,7 +93,7 @@ def connecting_links(lists: DataFrame, members: DataFrame, sets: DataFrame, perc
         item = F.struct("group", "n", "left", "low", "high")
         if pairs <= PAIRS_EACH * each:
             break
-        # The first hub of a list is the group that can share most, later ones are outside the component of the others.
+        # The first hub of a list is the group in the earliest place, later ones are outside the component of the others.
         merit = F.struct((F.col("high") == F.col("most")) if found else F.lit(True), F.col("left") / F.col("n"), "group")
         hubs = now.groupBy("key").agg(F.max_by(item, merit).alias("x"))
         near = (now.select("key", item.alias("y")).join(hubs, "key").where(_fit("x", "y", percent))
