@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -216,17 +215,10 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     return list(terms.values())[:LEXICON] + beside
 
 
-@cache
-def _lexicon(terms: tuple[Term, ...]) -> Lexicon:
-    return Lexicon(list(terms))
-
-
 def _with_evidence(texts: DataFrame, terms: list[Term], columns: str) -> DataFrame:
     """The columns of ``texts`` named in ``columns``, and the evidence found in column ``text``."""
-    own = tuple(terms)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _lexicon(own)
+        lexicon = Lexicon(terms)  # the words it remembers go when the task ends
         for part in slices(batches, "text"):
             found = evidence(lexicon, [text or "" for text in part.column("text").to_pylist()])
             kept = [part.column(c) for c in part.schema.names if c != "text"]
