@@ -15,12 +15,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +75,21 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return after, np.array([len(set(f)) == 1 for f in functions]), np.array([f[0] for f in functions], np.uint8), starts
 
 
+def _members(category: str) -> np.ndarray:
+    """The code points that the split pattern's own engine puts in a category; Python's table may be older."""
+    engine = tiktoken.Encoding("characters", pat_str=rf"\p{{{category}}}", special_tokens={},
+                               mergeable_ranks={bytes([i]): i for i in range(256)})
+    every = np.delete(np.arange(0x110000, dtype="<u4"), np.s_[0xD800:0xE000]).tobytes().decode("utf-32-le")
+    found = engine.decode_bytes(engine.encode_ordinary(every)).decode()
+    return np.frombuffer(found.encode("utf-32-le"), dtype="<u4")
+
+
 @cache
 def _classes() -> np.ndarray:
     """LETTER, NUMBER, OTHER or BLANK for every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    out = np.full(0x110000, OTHER, np.uint8)
+    out[_members("L")] = LETTER
+    out[_members("N")] = NUMBER
     out[WHITE_SPACE] = BLANK
     return out
 
