@@ -140,12 +140,13 @@ class Words(dict):
             if word not in self:
                 text = word.rstrip(" \n")
                 stem = text.rstrip(SIGNS)
-                if not stem.isalpha() or "İ" in stem or "Σ" in stem:  # whose small form depends on what is around
-                    split[word] = (text, "")
-                elif stem.isascii() or unicodedata.is_normalized("NFC", stem):
+                # The small form of İ and Σ depends on what is around. A letter that isn't in normal form may end in a mark
+                # once it is, and marks join the signs after them.
+                if (stem.isalpha() and "İ" not in stem and "Σ" not in stem
+                        and (stem.isascii() or unicodedata.is_normalized("NFC", stem))):
                     split[word] = (stem.lower(), text[len(stem):])
                 else:
-                    split[word] = (stem, text[len(stem):])
+                    split[word] = (text, "")
         self._learn([text for text in {text for pair in split.values() for text in pair} if text not in self.parts])
         self.update({word: self.parts[stem] + self.parts[signs] for word, (stem, signs) in split.items()})
         return [self[word] for word in words]
