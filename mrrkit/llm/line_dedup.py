@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.llm.shared import checkpointed, stored
+from mrrkit.llm.shared import checkpointed, free_name, stored
 
 EDITS = 1
 QUARTERS = 4
@@ -85,9 +85,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     Of equal lines the first stays, by doc_id and then by place in the text; a line that is one edit away from an
     earlier one goes as well if it has ``SHORTEST`` characters. All other lines stay, blank ones always. Rows with the
     same doc_id and text count as one document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
-    are handed through.
+    are handed through; where one is called n_lines or n_removed, the new one has an underscore after its name.
     """
-    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    # The documents' columns travel in one struct, so that their names can't meet those used here.
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"), "doc_id", "text",
+                            F.xxhash64("doc_id", "text").alias("_row"))
     parts = F.split("text", "\n", -1)
     lines = (rows.select("_row", "doc_id", F.posexplode(parts).alias("at", "line")).where(~is_blank("line"))
              .select(F.xxhash64("line").alias("line_id"), "line", F.struct("doc_id", "_row", "at").alias("place")))
@@ -107,6 +109,6 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     gone = F.coalesce(F.size("_removed"), F.lit(0))
     rest = F.filter(parts, lambda line, at: ~F.array_contains("_removed", at))
     text = F.when(gone == 0, F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns],
-                         F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-                         gone.cast("long").alias("n_removed"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns],
+                         F.coalesce(F.size(parts), F.lit(0)).cast("long").alias(free_name("n_lines", documents)),
+                         gone.cast("long").alias(free_name("n_removed", documents)))

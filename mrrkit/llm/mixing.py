@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.llm.shared import checkpointed
+from mrrkit.llm.shared import checkpointed, free_name
 
 BINS = 4096
 
 
 def n_words(text: str) -> Column:
-    """The number of runs of characters other than white space, counted where each begins."""
-    return F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), "\\s+")).cast("long")
+    """The number of runs of characters other than white space; null and empty texts have none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def _divide(nodes: DataFrame, parents: list[str], weights: dict[str, float]) -> DataFrame:
@@ -72,13 +72,17 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
 
     ``levels`` names the tree's levels from the top and says how to find each of them in a row; null counts as an
     empty name. The budget is ``budget_share`` of all tokens. ``tokens`` counts a row's tokens, by default its words;
-    a row without any is taken with the passes that its leaf takes whole. Repeated rows are rows of their own.
+    a row without any is taken with the passes that its leaf takes whole, and once where the whole leaf has none.
+    Repeated rows are rows of their own. Where ``documents`` has a column n_tokens or epoch already, that one stays as it
+    is, and the new one has an underscore after its name (see ``free_name``).
     ``tempers`` has, for a level whose values have no ``weights``, the power of their natural shares that they weigh: 1
     keeps the shares, 0 makes all weigh the same.
     """
     own = [f"_mix_{name}" for name in levels]
-    rows = documents.select("*", *[F.coalesce(value.cast("string"), F.lit("")).alias(name)
-                                   for name, value in zip(own, levels.values())],
+    # The documents' columns travel in one struct, so that their names can't meet those used here.
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"), "doc_id",
+                            *[F.coalesce(value.cast("string"), F.lit("")).alias(name)
+                              for name, value in zip(own, levels.values())],
                             (n_words("text") if tokens is None else tokens).cast("long").alias("n_tokens"))
     keys = [F.col(name) for name in ("doc_id", "n_tokens")]
     places = [F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), *keys), F.lit(1 << 40)) for epoch in range(epochs)]
@@ -89,7 +93,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     leaves = sums.where("epoch = 0").groupBy(*own).agg(F.sum("n_tokens").alias("supply"))
     plan = budgets(leaves, own, {f"_mix_{k}": v for k, v in weights.items()}, F.sum("supply") * budget_share, epochs,
                    {f"_mix_{k}": v for k, v in (tempers or {}).items()})
-    plan = (plan.withColumn("whole", F.floor(F.col("budget") / F.greatest("supply", F.lit(1)) + 1e-9))
+    plan = (plan.withColumn("whole", F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + 1e-9)).otherwise(1))
             .withColumn("rest", F.greatest(F.lit(0), F.floor(F.col("budget") - F.col("whole") * F.col("supply")))))
     order = Window.partitionBy(*own).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (sums.join(plan, own).where("epoch = whole and rest > 0")
@@ -107,4 +111,5 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     edge = (taken.where("at.epoch = whole and _bin = cut.bin")
             .withColumn("_before", F.col("cut.before") + F.coalesce(F.sum("n_tokens").over(last), F.lit(0)))
             .where("_before < rest").drop("_before"))
-    return whole.unionByName(edge).select(*documents.columns, "n_tokens", F.col("at.epoch").alias("epoch"))
+    return whole.unionByName(edge).select("document.*", F.col("n_tokens").alias(free_name("n_tokens", documents)),
+                                          F.col("at.epoch").alias(free_name("epoch", documents)))

@@ -77,7 +77,7 @@ def approximate_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents the mix takes, once for each pass that takes them."""
-    mixed = language_mix(table(spark, source_dir, "documents"))
+    mixed = language_mix(table(spark, source_dir, "documents").select("doc_id", "text", "lang", "source"))
     return mixed.select("doc_id", "lang", "source", "epoch", "n_tokens")
 
 

@@ -62,6 +62,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: str, parts: int, part: int) -> Column:
     """True for the rows kept for testing: crc32 of the id, written as text, leaves ``part`` modulo ``parts``.
 
