@@ -16,7 +16,7 @@ from mrrkit.llm.byte_bpe import encode_texts
 from mrrkit.llm.line_dedup import is_blank, remove_repeated_lines
 from mrrkit.llm.near_duplicates import near_duplicates
 from mrrkit.llm.queries import language_mix, table, tokenizer_file
-from mrrkit.llm.shared import stored
+from mrrkit.llm.shared import free_name, stored
 from mrrkit.llm.toxicity import score_toxicity
 
 
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeated lines go after their first place; so do documents of which only blank lines are left."""
     left = remove_repeated_lines(docs)
-    return left.where((F.col("n_removed") == 0) | ~is_blank("text")).select(docs.columns)
+    return left.where((F.col(free_name("n_removed", docs)) == 0) | ~is_blank("text")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
