@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import (
-    anomalies, approx, checks, drivers, forecast, insights, quality, reconciliation, reports, retention,
+    anomalies, approx, checks, drivers, forecast, insights, quality, reconciliation, reports, retention, survival,
 )
 from mrrkit.operators.staging import stage_order_rows
 from mrrkit.plans.models import RevenueModels
@@ -440,3 +440,9 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and revenue from landed checkouts to the schedule, step by step."""
     m = _models(spark, source_dir)
     return reconciliation.revenue_reconciliation(stage_order_rows(m.sources.checkouts), m.subscriptions, m.users, m.order_revenue)
+
+
+def customer_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers still paying after each month of their life, per first plan."""
+    m = _models(spark, source_dir)
+    return survival.customer_survival(m.customer_month, m.customer_cohorts, m.schedule)

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import cohorts, marts
+from mrrkit.operators import cohorts, exchange_rates, marts, slice_counts
 from mrrkit.operators.cohorts import COHORT_RETENTION_SQL
 from mrrkit.operators.marts import MONTHLY_BRIDGE_SQL
 from mrrkit.operators.quality import ALL_MODEL_CTES
@@ -87,6 +87,20 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, output_dir: str | No
     return result
 
 
+def slice_customer_counts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store customer sketches per month, country and plan; returns the distinct customers of every slice from them."""
+    out = output_dir or job_dir(spark, "slice_customer_counts", source_dir)
+    sketches = slice_counts.customer_sketches(RevenueModels.load(spark, source_dir).customer_bridge)
+    return slice_counts.slice_customer_counts(_store(spark, sketches, f"{out}/customer_sketches"))
+
+
+def fill_exchange_rates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all staged orders with missing exchange rates filled; returns the orders that came without one."""
+    out = output_dir or job_dir(spark, "fill_exchange_rates", source_dir)
+    filled = exchange_rates.fill_exchange_rates(RevenueModels.load(spark, source_dir).orders)
+    return exchange_rates.orders_without_rate(_store(spark, filled, f"{out}/filled_orders"))
+
+
 MOVEMENTS_EXPORT_COLUMNS = ["reporting_month", "start_of_period_mrr", "new_mrr", "expansion_mrr", "contraction_mrr",
                             "lost_mrr", "end_of_period_mrr"]
 COHORTS_EXPORT_COLUMNS = ["cohort_month", "month_number", "retained_mrr", "retention_percentage"]

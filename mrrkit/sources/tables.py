@@ -21,6 +21,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path pattern with ``*`` matches."""
+    fs, p, _ = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def _marker(p, jvm):
     return jvm.org.apache.hadoop.fs.Path(p.getParent(), f"{MARKER}.{p.getName()}")
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from mrrkit.operators import (
-    anomalies, approx, checks, cohorts, drivers, insights, marts, movements, quality, reconciliation, reports, retention,
-    revenue, staging,
+    anomalies, approx, checks, cohorts, drivers, exchange_rates, insights, marts, movements, quality, reconciliation,
+    reports, retention, revenue, slice_counts, staging, survival,
 )
 from mrrkit.plans import catalog, jobs, restatement
 from mrrkit.streaming import jobs as stream_jobs
@@ -14,6 +14,9 @@ from tests.compare import diff
 from tests.conftest import data_dir, duck_over
 
 PAIRS = {
+    "slice_customer_counts": (jobs.slice_customer_counts, slice_counts.SLICE_CUSTOMER_COUNTS_SQL),
+    "fill_exchange_rates": (jobs.fill_exchange_rates, exchange_rates.FILL_EXCHANGE_RATES_SQL),
+    "customer_survival": (catalog.customer_survival, survival.CUSTOMER_SURVIVAL_SQL),
     "clean_orders": (catalog.clean_orders, staging.CLEAN_ORDERS_SQL),
     "clean_subscriptions": (catalog.clean_subscriptions, staging.CLEAN_SUBSCRIPTIONS_SQL),
     "clean_users": (catalog.clean_users, staging.CLEAN_USERS_SQL),
@@ -99,7 +102,8 @@ PAIRS = {
 # The core chain is also checked on the odd tables (nulls, repeated rows and keys).
 ODD_NAMES = ["clean_orders", "clean_users", "order_revenue", "revenue_schedule", "mrr_movements", "monthly_bridge",
              "segment_retention", "cohort_retention", "run_data_tests", "source_anomalies", "metadata_anomalies", "movement_drilldown",
-             "expansion_drivers", "revenue_reconciliation", "customer_lifetime"]
+             "expansion_drivers", "revenue_reconciliation", "customer_lifetime", "slice_customer_counts", "fill_exchange_rates",
+             "customer_survival"]
 
 
 @pytest.fixture(scope="module")
