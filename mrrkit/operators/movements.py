@@ -202,18 +202,28 @@ def mrr_movements_row_grain(schedule: DataFrame, spine: DataFrame | None = None)
         "customer_id", "reporting_month", "subscription_start_month", "order_id", "country", "plan_name",
         F.coalesce(cents("monthly_mrr"), F.lit(0)).alias("cur"))
     rows = s.join(_spine_steps(spine), "reporting_month")
+    order = ["subscription_start_month", "order_id", "cur", "country", "plan_name"]
+    # One row per customer and month links the months, so that no task has to sort all rows of a customer.
+    months = rows.groupBy("customer_id", "month_index").agg(
+        F.max(F.struct(*order))["cur"].alias("_last"), F.max("country").alias("_country"), F.max("plan_name").alias("_plan"))
     by_customer = Window.partitionBy("customer_id")
-    ordered = by_customer.orderBy("month_index", "subscription_start_month", "order_id", "cur", "country",
-                                  "plan_name")
+    by_month = by_customer.orderBy("month_index")
     idx = F.col("month_index")
-    prev_idx = F.lag("month_index").over(ordered)
-    next_idx = F.lead("month_index").over(ordered)
-    steps = rows.select(
+    next_idx = F.lead("month_index").over(by_month)
+    links = months.select(
+        "customer_id", "month_index",
+        F.max("_country").over(by_customer).alias("_label_country"),
+        F.max("_plan").over(by_customer).alias("_label_plan"),
+        F.when(F.lag("month_index").over(by_month) == idx - 1, F.lag("_last").over(by_month))
+        .otherwise(F.lit(0).cast("long")).alias("_before"),
+        (next_idx.isNull() | (next_idx > idx + 1)).alias("_ends"),
+    )
+    in_month = Window.partitionBy("customer_id", "month_index").orderBy(*order)
+    steps = rows.join(links, ["customer_id", "month_index"]).select(
         "customer_id", "reporting_month", "_next_month", "cur",
-        F.max("country").over(by_customer).alias("country"),
-        F.max("plan_name").over(by_customer).alias("last_plan_name"),
-        F.when(prev_idx >= idx - 1, F.lag("cur").over(ordered)).otherwise(F.lit(0).cast("long")).alias("prev"),
-        (next_idx.isNull() | (next_idx > idx + 1)).alias("_closes"),
+        F.col("_label_country").alias("country"), F.col("_label_plan").alias("last_plan_name"),
+        F.coalesce(F.lag("cur").over(in_month), "_before").alias("prev"),
+        (F.col("_ends") & F.lead("cur").over(in_month).isNull()).alias("_closes"),
     )
     this_row = F.struct(F.col("reporting_month").alias("m"), F.col("prev").alias("p"), F.col("cur").alias("c"))
     closing = F.struct(F.col("_next_month").alias("m"), F.col("cur").alias("p"), F.lit(0).cast("long").alias("c"))

@@ -32,22 +32,19 @@ def slice_report(bridge: DataFrame, years: list[str] | None = None, plans: list[
     return out
 
 
-def _distinct_nonzero(column: str) -> Column:
-    return F.count_distinct(F.when(F.col(column) != 0, F.col("customer_id")))
-
-
 def movement_kpis(bridge: DataFrame) -> DataFrame:
-    """Headline totals of the four flows and the customers behind each."""
-    return bridge.agg(
-        from_cents(F.coalesce(F.sum(cents("new_mrr")), F.lit(0))).alias("total_new"),
-        from_cents(F.coalesce(F.sum(cents("expansion_mrr")), F.lit(0))).alias("total_expansion"),
-        from_cents(F.coalesce(F.sum(cents("contraction_mrr")), F.lit(0))).alias("total_contraction"),
-        from_cents(F.coalesce(F.sum(cents("lost_mrr")), F.lit(0))).alias("total_lost"),
-        _distinct_nonzero("new_mrr").alias("new_customers"),
-        _distinct_nonzero("expansion_mrr").alias("expanding_customers"),
-        _distinct_nonzero("contraction_mrr").alias("contracting_customers"),
-        _distinct_nonzero("lost_mrr").alias("lost_customers"),
-    )
+    """Headline totals of the four flows and the customers behind each.
+
+    The bridge is summed to one row per customer first, with a mark for each flow; marks are then counted like any value.
+    """
+    flows = {"new": "new", "expansion": "expanding", "contraction": "contracting", "lost": "lost"}
+    customers = bridge.groupBy("customer_id").agg(
+        *[F.sum(cents(f"{flow}_mrr")).alias(flow) for flow in flows],
+        *[F.max(F.col(f"{flow}_mrr") != 0).alias(f"{flow}_seen") for flow in flows])
+    known = F.col("customer_id").isNotNull()
+    return customers.agg(
+        *[from_cents(F.coalesce(F.sum(flow), F.lit(0))).alias(f"total_{flow}") for flow in flows],
+        *[F.count_if(known & F.col(f"{flow}_seen")).alias(f"{name}_customers") for flow, name in flows.items()])
 
 
 def mrr_trend(bridge: DataFrame) -> DataFrame:

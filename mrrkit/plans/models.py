@@ -46,6 +46,17 @@ class RevenueModels:
             self.__dict__.pop(name, None)
         return self
 
+    def store(self, *names: str) -> "RevenueModels":
+        """Checkpoint these attributes into the shared folder, in the given order, so that each is worked out once.
+
+        Models built from them read what is stored. Call it before any of those is used.
+        """
+        for name in names:
+            df = getattr(self, name)
+            shared_dir(df.sparkSession)
+            self.__dict__[name] = df.checkpoint(eager=True)
+        return self
+
     def tables(self) -> "ModelTables":
         """Every staged table and model by name; only those asked for are prepared."""
         return ModelTables(self)

@@ -102,8 +102,8 @@ PAIRS = {
 # The core chain is also checked on the odd tables (nulls, repeated rows and keys).
 ODD_NAMES = ["clean_orders", "clean_users", "order_revenue", "revenue_schedule", "mrr_movements", "monthly_bridge",
              "segment_retention", "cohort_retention", "run_data_tests", "source_anomalies", "metadata_anomalies", "movement_drilldown",
-             "expansion_drivers", "revenue_reconciliation", "customer_lifetime", "slice_customer_counts", "fill_exchange_rates",
-             "customer_survival"]
+             "expansion_drivers", "revenue_reconciliation", "customer_lifetime", "fill_exchange_rates", "customer_survival",
+             "movement_kpis", "mrr_movements_row_grain"]
 
 
 @pytest.fixture(scope="module")
