@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from mrrkit.llm.logistic import fit_logistic
 from mrrkit.llm.shared import held_out, labelled_sample, map_batches, pieces_of, slices, stored
 
-#: The model is fitted on at most so many labelled documents, and the lexicon has at most so many terms.
-SAMPLE_DOCUMENTS, LEXICON = 20_000, 500
+#: The lexicon and the model are learned from at most so many labelled documents.
+SAMPLE_DOCUMENTS = 20_000
 #: Terms at least this long may have one edit; stems have so many letters.
 EDITABLE, STEMS = 5, range(4, 9)
 #: Words on either side of a hit that count as its context.
@@ -180,8 +180,8 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     """The terms that occur in toxic documents of ``sample`` (text, y) more often than chance explains.
 
     A term's documents are toxic by chance as often as all are. The bound on how likely its own share is then,
-    exp(-n KL), must stay below one in as many as there are terms. Words that may be misspelled stand beside the stems
-    that they begin with, which match exactly only; they don't count towards ``LEXICON``.
+    exp(-n KL), must stay below one in as many as there are terms. Every term that passes is used. Words that may be
+    misspelled stand beside the stems that they begin with, which match exactly only.
     """
     counts = stored(map_batches(_without_copies(sample), _terms, "term string, toxic long, clean long")
                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
@@ -197,7 +197,7 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     found = (often.where(share > 0.5).withColumn("surprise", surprise)
              .where(F.col("surprise") > math.log(max(2, often.count())) + 1)
              .orderBy(F.desc("surprise"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-             .limit(10 * LEXICON).collect())
+             .collect())  # words of a bounded sample
     terms: dict[str, Term] = {}
     beside: list[Term] = []
     seen: Counter = Counter()
@@ -212,7 +212,7 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
         for size in STEMS:
             if size < len(stem) or size == len(stem) and row.term == stem:
                 seen[f"{stem[:size]}*"] += row.toxic
-    return list(terms.values())[:LEXICON] + beside
+    return list(terms.values()) + beside
 
 
 def _with_evidence(texts: DataFrame, terms: list[Term], columns: str) -> DataFrame:
