@@ -1,11 +1,12 @@
-"""Lines that occur again, word for word or with one character changed, are removed after their first place.
+"""Lines that occur again, word for word or with a few characters changed, are removed after their first place.
 
-The join is by segments. With one edit at most, one half of a line is shared as it is, and so is one half of the
-other half: three quarters in all. A line is therefore listed once for each quarter that may hold the edit, under its
-length and a hash of the three others, and lines look for their like under their own length and, cut as a line one
-character shorter would be, under that length. Only lines that meet there are compared, by an edit distance that Spark
-works out in a band as wide as the threshold. Lines meet only with three quarters in common, so even a phrase that
-begins a million lines brings few of them together.
+How many edits make a near copy grows with the line: one for every 20 characters of the shorter line, up to four. The
+join is by segments. A line that allows k edits is cut into k + 1 segments, and edits can't reach all of them, so a near
+copy holds at least one as it is. Each line is listed under its length and each of its segments. Each line then looks for
+the segments of lines of its own length and of up to k characters less, at the places to which edits can have moved them:
+with i segments before it, a segment that is the first to stay whole has at most i edits on its left and k - i on its
+right. Only lines that meet there are compared, by an edit distance that Spark works out in a band as wide as the
+threshold.
 
 Only Spark's own functions are used.
 """
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 from mrrkit.llm.shared import checkpointed, free_name, stored
 
-EDITS = 1
-QUARTERS = 4
+#: Characters of a line for each edit that a near copy may have, and the most edits of any line.
+CHARACTERS_PER_EDIT = 20
+MOST_EDITS = 4
 #: Bits of the map that says which keys may be shared: 16 MB, however many keys there are.
 MAP_BITS = 1 << 27
-#: Shorter lines go only if they occur again word for word: with one character changed they often say something else.
-SHORTEST = 40
+#: (how much longer a line is than the one it looks for, segment, how far the segment has moved); what a line is listed
+#: under itself is left out. Fewer edits use a part of these.
+PROBES = [(longer, segment, moved) for longer in range(MOST_EDITS + 1) for segment in range(MOST_EDITS + 1)
+          for moved in range(max(-segment, longer - MOST_EDITS + segment), min(segment, longer + MOST_EDITS - segment) + 1)
+          if (longer, moved) != (0, 0)]
 
 
 def is_blank(text: str) -> Column:
@@ -30,21 +35,35 @@ def is_blank(text: str) -> Column:
     return ~F.col(text).rlike(r"(?U)\S")
 
 
-def _without(line: Column, length: Column, quarter: int, longer: int) -> Column:
-    """A hash of ``length`` and of what a line shares with one of that length but for an edit in ``quarter``.
+def allowed_edits(length: Column) -> Column:
+    """How many edits a near copy of a line of this length may have, the shorter of the two being meant."""
+    return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
 
-    ``longer`` is how many characters the line has more than that, all of them in the quarter.
-    """
-    begin, end = F.floor(length * quarter / QUARTERS), F.floor(length * (quarter + 1) / QUARTERS)
-    return F.xxhash64(length, F.lit(quarter), F.substring(line, F.lit(1), begin.cast("int")),
-                      F.substring(line, (end + longer + 1).cast("int"), F.length(line)))
+
+def _key(length: Column, segment: Column, moved: Column | int) -> Column:
+    """A hash of the text where ``line`` has a segment of a line of ``length``, moved by so many characters."""
+    segments = allowed_edits(length) + 1
+    begin, end = F.floor(length * segment / segments), F.floor(length * (segment + 1) / segments)
+    return F.xxhash64(length, segment, F.substring("line", (begin + moved + 1).cast("int"), (end - begin).cast("int")))
+
+
+def _listed(lines: DataFrame) -> DataFrame:
+    """(key, line_id): each line under each of its segments."""
+    length = F.length("line")
+    return (lines.select("line_id", "line", F.explode(F.sequence(F.lit(0), allowed_edits(length))).alias("segment"))
+            .select(_key(length, F.col("segment"), 0).alias("key"), "line_id"))
 
 
-def _keys(line: Column) -> Column:
-    """Where a line is listed and where it looks for its like."""
-    length = F.length(line)
-    return F.explode(F.array(*[_without(line, length - longer, quarter, longer) for longer in range(EDITS + 1)
-                               for quarter in range(QUARTERS)]))
+def _asked(lines: DataFrame) -> DataFrame:
+    """(key, line_id): where each line looks for lines as long as itself or shorter."""
+    probes = F.array(*[F.struct(*[F.lit(n).alias(name) for n, name in zip(probe, ("longer", "segment", "moved"))])
+                       for probe in PROBES])
+    length = F.length("line") - F.col("probe.longer")
+    edits, longer, segment, moved = allowed_edits(length), *[F.col(f"probe.{c}") for c in ("longer", "segment", "moved")]
+    return (lines.select("line_id", "line", F.explode(probes).alias("probe"))
+            .where((edits > 0) & (longer <= edits) & (segment <= edits)
+                   & moved.between(longer - edits + segment, longer + edits - segment))
+            .select(_key(length, segment, moved).alias("key"), "line_id"))
 
 
 def _maybe_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -62,30 +81,34 @@ def _maybe_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """(line_id, line, place) of each distinct line that is one edit away from a line with an earlier ``place``.
+    """(line_id, line) of each distinct line that is a near copy of a line with an earlier ``place``.
 
     ``lines`` (line_id, line, place) may hold a line any number of times; its least place counts. ``line_id`` is a
-    64-bit hash of the line.
+    64-bit hash of the line. Lines that allow no edit have no near copies.
     """
-    listed = lines.select("line_id", _keys(F.col("line")).alias("key"))
-    shared = checkpointed(listed.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
+    lines = lines.where(allowed_edits(F.length("line")) > 0)
+    listed = _listed(lines)
+    keys = stored(listed.unionByName(_maybe_in(_asked(lines), listed).select("key", "line_id")), "line-segments")
+    shared = checkpointed(keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
                           .where("a < b").select("key"))
-    met = (_maybe_in(lines.select("*", _keys(F.col("line")).alias("key")), shared)
-           .groupBy("key", "line_id", "line").agg(F.min("place").alias("place")))
-    met = checkpointed(met)
+    members = checkpointed(_maybe_in(keys, shared).join(shared, "key").select("key", "line_id").distinct())
+    texts = (_maybe_in(lines.withColumn("key", F.col("line_id")), members.select(F.col("line_id").alias("key")))
+             .groupBy("line_id").agg(F.first("line").alias("line"), F.min("place").alias("place")))
+    met = checkpointed(members.join(texts, "line_id"))
     earlier = met.select("key", F.col("line").alias("other"), F.col("place").alias("first"))
-    near = F.levenshtein("line", "other", EDITS)
-    return (met.join(earlier, "key").where((F.col("first") < F.col("place")) & (near >= 0) & (near <= EDITS))
+    distance = F.levenshtein("line", "other", MOST_EDITS)
+    near = distance.between(0, allowed_edits(F.least(F.length("line"), F.length("other"))))
+    return (met.join(earlier, (met["key"] == earlier["key"]) & (F.col("first") < F.col("place")) & near)
             .select("line_id", "line").distinct())
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and n_lines and n_removed.
 
-    Of equal lines the first stays, by doc_id and then by place in the text; a line that is one edit away from an
-    earlier one goes as well if it has ``SHORTEST`` characters. All other lines stay, blank ones always. Rows with the
-    same doc_id and text count as one document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns
-    are handed through; where one is called n_lines or n_removed, the new one has an underscore after its name.
+    Of equal lines the first stays, by doc_id and then by place in the text; a near copy of an earlier line goes as well
+    (see ``allowed_edits``). All other lines stay, blank ones always. Rows with the same doc_id and text count as one
+    document and stay equal. Null texts stay null and have no lines; a row without doc_id comes first. Other columns are
+    handed through; where one is called n_lines or n_removed, the new one has an underscore after its name.
     """
     # The documents' columns travel in one struct, so that their names can't meet those used here.
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"), "doc_id", "text",
@@ -98,7 +121,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     equal = ["line_id", "check"]
     repeated = (places.groupBy(*equal).agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .where("first < last").select(*equal, "first"))
-    similar = (similar_lines(lines.where(F.length("line") >= SHORTEST))
+    similar = (similar_lines(lines)
                .select("line_id", F.crc32(F.col("line").cast("binary")).alias("check"), F.lit(True).alias("similar")))
     marks = checkpointed(repeated.join(similar, equal, "full"))
     removed = (places.join(marks, equal).where("similar or place <> first")
@@ -107,8 +130,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     joined = rows.join(removed, "_row", "left")
     gone = F.coalesce(F.size("_removed"), F.lit(0))
-    rest = F.filter(parts, lambda line, at: ~F.array_contains("_removed", at))
-    text = F.when(gone == 0, F.col("text")).otherwise(F.array_join(rest, "\n"))
+    # Places are told apart by hash, and the text is split once, so that a long text takes time in proportion to its lines.
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_removed")
+    rest = F.transform(F.array(parts), lambda split: F.array_join(F.transform(left, lambda at: F.get(split, at)), "\n"))
+    text = F.when(gone == 0, F.col("text")).otherwise(F.get(rest, F.lit(0)))
     return joined.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns],
                          F.coalesce(F.size(parts), F.lit(0)).cast("long").alias(free_name("n_lines", documents)),
                          gone.cast("long").alias(free_name("n_removed", documents)))
