@@ -12,11 +12,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import months_between_whole
 from mrrkit.functions.money import cents, from_cents, round2
+from mrrkit.operators.movements import by_month
 
 
 def mrr_forecast(bridge: DataFrame, horizon_months: int = 12, term_months: int = 12) -> DataFrame:
@@ -79,19 +80,19 @@ def renewal_examples(schedule: DataFrame, customer_month: DataFrame, cohorts: Da
     not yet known).
     """
     s = schedule.where(F.col("customer_id").isNotNull())
+    orders = F.col("paid_orders") if "paid_orders" in schedule.columns else F.lit(1)
     ends = s.where(F.col("subscription_month_number") == term_months - 1).groupBy(
         "customer_id", "reporting_month").agg(
         F.max("plan_name").alias("plan_name"), F.max("country").alias("country"),
-        F.sum(F.coalesce("number_of_licenses", F.lit(0))).alias("licences"))
-    cm = customer_month.select("customer_id", "reporting_month", cents("mrr").alias("c"))
-    nxt = cm.select("customer_id", F.add_months("reporting_month", -1).alias("reporting_month"),
-                    F.col("c").alias("next_c"))
-    ago = cm.select("customer_id", F.add_months("reporting_month", term_months).alias("reporting_month"),
-                    F.col("c").alias("ago_c"))
+        F.sum(F.coalesce("number_of_licenses", F.lit(0)) * orders).alias("licences"))
     last_booking = s.where(F.col("subscription_month_number") == 0).agg(F.max("reporting_month")).first()[0]
-    x = (ends.join(cm, ["customer_id", "reporting_month"], "left").join(nxt, ["customer_id", "reporting_month"], "left")
-         .join(ago, ["customer_id", "reporting_month"], "left")
-         .join(cohorts.select("customer_id", "cohort_month"), "customer_id", "left"))
+    paid = by_month(customer_month.select("customer_id", "reporting_month", cents("mrr").alias("c")), "c", "paid")
+
+    def in_month(offset: int) -> Column:
+        return F.try_element_at("paid", F.add_months("reporting_month", offset))
+
+    x = (ends.join(paid, "customer_id", "left").join(cohorts.select("customer_id", "cohort_month"), "customer_id", "left")
+         .withColumns({"c": in_month(0), "next_c": in_month(1), "ago_c": in_month(-term_months)}))
     w = Window.partitionBy("customer_id").orderBy("reporting_month")
     outcome = F.when(F.add_months("reporting_month", 1) <= F.lit(last_booking),
                      (F.coalesce("next_c", F.lit(0)) <= 0).cast("double"))
