@@ -69,5 +69,5 @@ def add_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
         same = cond if same is None else same & cond
     fresh = new.join(stored, same, "left_anti").checkpoint(eager=True)
     write_partitions(fresh.withColumn("batch", F.lit(batch)).select(*[f.name for f in STAGED_SCHEMA.fields]),
-                     path, ["batch", "order_month"])
+                     path, ["batch", "order_month"], gather=["order_month"])
     return fresh.select(*CLEAN_ORDER_COLUMNS)

@@ -10,6 +10,7 @@ overwrite that breaks off leaves the marker, so it can be repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_MRRKIT_TABLE"
@@ -59,12 +60,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return _save(df.sparkSession, writer, path, fmt)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], gather: list[str] | None = None) -> str:
     """Store ``df`` replacing only the partitions it contains (dynamic partition overwrite).
 
     Used for batch-keyed tables: rewriting a batch replaces that batch's
-    partitions and leaves every other batch untouched.
+    partitions and leaves every other batch untouched. Without ``gather`` every
+    task writes a file into each folder it has rows for. With it the rows are
+    brought together by those columns first, so that a folder gets few files;
+    Spark splits what is too large for one task.
     """
+    if gather:
+        df = df.hint("rebalance", *[F.col(c) for c in gather])
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     return _save(df.sparkSession, writer, path, "parquet")
 

@@ -2,10 +2,11 @@
 
 Three stored tables, each partitioned by the batch that wrote it:
 
-* ``customer_month_deltas``: the customer-month MRR (in cents) and labels that
-  each batch's new orders add, partitioned by a hash bucket of the customer
-  and by batch. Summing all batches gives the customer-month table, because
-  sums and maxima can be combined in any order.
+* ``paid_subscriptions``: the subscriptions that each batch's new orders pay
+  for, with the instalments these orders add, partitioned by a hash bucket of
+  the customer and by batch. Spread over their months and summed, all batches
+  give the customer-month table, because sums and maxima can be combined in any
+  order.
 * ``spine_months``: the reporting months each batch's new orders touch.
 * ``bridge_state``: after each batch, the bridge's six measures in cents and
   the number of movement rows per month.
@@ -14,7 +15,7 @@ A batch normally recomputes movements only for the customers it touched: the
 bridge is a sum over customers, so it subtracts those customers' movements as
 they were before the batch and adds them as they are now. When the batch adds
 a reporting month the spine changes for everyone, and the state is rebuilt
-from the summed deltas (customer-month grain, not raw orders). A batch reads
+from the paid subscriptions (not from raw orders). A batch reads
 only state written by earlier batches and overwrites its own partitions, so
 a replayed batch gives the same state.
 """
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 from mrrkit.functions.money import cents, from_cents
 from mrrkit.operators import movements
 from mrrkit.operators.marts import BRIDGE_MEASURES
+from mrrkit.operators.revenue import by_customer, subscription_schedule
 from mrrkit.operators.sizing import broadcast_if_small
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.raw import RawSources
 from mrrkit.sources.tables import read_or_empty, write_partitions
 
-DELTA_DDL = ("customer_id string, reporting_month date, cur bigint, _country string, _plan string, bucket int, "
-             "batch string")
-# Customer hash buckets of the delta table: a batch that touches few customers reads only their buckets.
+PAID_DDL = ("subscription_id string, customer_id string, plan_name string, number_of_licenses bigint, "
+            "subscription_start_month date, instalment bigint, paid_orders bigint, country string, bucket int, batch string")
+# Customer hash buckets of the paid subscriptions: a batch that touches few customers reads only their buckets.
 BUCKETS = 64
 MONTHS_DDL = "reporting_month date, batch string"
 STATE_DDL = ("reporting_month date, start_of_period_mrr bigint, new_mrr bigint, expansion_mrr bigint, "
@@ -46,7 +48,7 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch: str, by: list[str] | None = None) -> None:
-    write_partitions(df.withColumn("batch", F.lit(batch)), path, [*(by or []), "batch"])
+    write_partitions(df.withColumn("batch", F.lit(batch)), path, [*(by or []), "batch"], gather=by)
 
 
 def _bucket() -> Column:
@@ -60,28 +62,23 @@ def _bridge_counts(moves: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("movement_rows"))
 
 
-def _summed(deltas: DataFrame) -> DataFrame:
-    """Customer-month totals from the per-batch deltas (the bucket and batch columns are dropped)."""
-    return deltas.groupBy("customer_id", "reporting_month").agg(
-        F.sum("cur").alias("cur"), F.max("_country").alias("_country"), F.max("_plan").alias("_plan"))
-
-
-def _moves(deltas: DataFrame, spine: DataFrame) -> DataFrame:
-    return movements.mrr_movements(None, spine=spine, customer_months=_summed(deltas))
+def _moves(paid: DataFrame, spine: DataFrame) -> DataFrame:
+    """Movements of the customers whose ``paid`` subscriptions these are, from all batches given."""
+    months = subscription_schedule(by_customer(paid))
+    return movements.mrr_movements(None, spine=spine, customer_months=movements.customer_month_cents(months))
 
 
 def apply_orders(spark: SparkSession, new_orders: DataFrame, dimensions: RawSources, state_dir: str,
                  batch: str) -> DataFrame:
     """Fold the staged ``new_orders`` of ``batch`` into the bridge state; returns the current monthly bridge."""
-    deltas_path, months_path, state_path = (f"{state_dir}/customer_month_deltas", f"{state_dir}/spine_months",
-                                            f"{state_dir}/bridge_state")
-    schedule = RevenueModels(dimensions, orders=new_orders).schedule
-    delta = movements.customer_month_cents(schedule).withColumn("bucket", _bucket()).checkpoint(eager=True)
-    _write_batch(delta, deltas_path, batch, ["bucket"])
-    _write_batch(delta.select("reporting_month").distinct(), months_path, batch)
-
-    deltas = _read(spark, deltas_path, DELTA_DDL)
-    before, upto = deltas.where(F.col("batch") < batch), deltas.where(F.col("batch") <= batch)
+    paid_path, months_path, state_path = (f"{state_dir}/paid_subscriptions", f"{state_dir}/spine_months",
+                                          f"{state_dir}/bridge_state")
+    new = RevenueModels(dimensions, orders=new_orders).paid_subscriptions.withColumn("bucket", _bucket()).checkpoint(eager=True)
+    _write_batch(new, paid_path, batch, ["bucket"])
+    _write_batch(subscription_schedule(new).select("reporting_month").distinct(), months_path, batch)
+
+    paid = _read(spark, paid_path, PAID_DDL)
+    before, upto = paid.where(F.col("batch") < batch), paid.where(F.col("batch") <= batch)
     months = _read(spark, months_path, MONTHS_DDL)
     months_before = {r[0] for r in months.where(F.col("batch") < batch).select("reporting_month").distinct().collect()}
     months_now = months_before | {r[0] for r in months.where(F.col("batch") == batch)
@@ -93,7 +90,7 @@ def apply_orders(spark: SparkSession, new_orders: DataFrame, dimensions: RawSour
     if last is None or months_now != months_before:
         state = _bridge_counts(_moves(upto, spine))
     else:
-        known = delta.where(F.col("customer_id").isNotNull())
+        known = new.where(F.col("customer_id").isNotNull())
         buckets = [r[0] for r in known.select("bucket").distinct().collect()]
         touched = broadcast_if_small(known.select("customer_id").distinct())
         in_buckets = F.col("bucket").isin(buckets)

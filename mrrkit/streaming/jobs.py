@@ -20,10 +20,18 @@ from mrrkit.sources.tables import read_or_empty, write_table
 from mrrkit.streaming.bridge_state import apply_orders
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Checkout files of the landing folder as a stream, oldest file first."""
-    return (spark.readStream.schema(CHECKOUTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False).parquet(landing_dir))
+# What one batch takes up unless it is limited by files.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Checkout files of the landing folder as a stream, oldest file first.
+
+    A batch takes files up to ``BYTES_PER_TRIGGER``, so the number of batches follows the amount of data, not the number of files
+    that a landing is written in; ``max_files_per_trigger`` limits it by files instead.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(CHECKOUTS_SCHEMA).option(*limit).option("latestFirst", False).parquet(landing_dir)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -37,7 +45,7 @@ def run_stream(writer: DataStreamWriter, checkpoint_dir: str, available_now: boo
 
 
 def stream_clean_orders(spark: SparkSession, landing_dir: str, output_dir: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Stage checkouts as they land into ``<output_dir>/staged_orders``, each distinct row once.
 
     A row equal to an already staged row adds nothing; a known order id with
@@ -55,7 +63,7 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, output_dir: str,
 
 
 def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir: str, available_now: bool = True,
-                              max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Running counts of metadata issues per landing day, stored after every batch.
 
     The counts are a streaming aggregation (one ``count_if`` per issue, one
@@ -80,7 +88,7 @@ def stream_metadata_anomalies(spark: SparkSession, landing_dir: str, output_dir:
 
 
 def stream_monthly_bridge(spark: SparkSession, landing_dir: str, dimensions: RawSources, output_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Keep ``<output_dir>/monthly_bridge`` equal to the bridge over every checkout seen so far.
 
     New rows are added to the stored staging table; only the rows that were

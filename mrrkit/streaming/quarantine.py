@@ -61,7 +61,7 @@ def sort_out(landed: DataFrame, output_dir: str) -> None:
 
 
 def stream_quarantine_orders(spark: SparkSession, landing_dir: str, output_dir: str, available_now: bool = True,
-                             max_files_per_trigger: int = 1) -> DataFrame | StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Sort out checkouts as they land; returns the quarantined orders.
 
     With ``available_now=False`` the job goes on until ``stop()`` is called on the ``StreamingQuery`` that is returned.

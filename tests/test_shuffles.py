@@ -46,3 +46,19 @@ def test_summed_subscriptions_give_the_same_customer_months(spark):
     assert not diff(spark_rows(models.customer_month), spark_rows(movements.customer_month_mrr(models.schedule)))
     again = revenue.subscription_schedule(revenue.scheduled_subscriptions(models.schedule))
     assert not diff(spark_rows(models.customer_month), spark_rows(movements.customer_month_mrr(again)))
+
+
+def test_partitioned_write_gathers_rows_of_a_folder(spark, tmp_root):
+    rows = spark.range(400).select((F.col("id") % 4).alias("home"), "id").repartition(20)
+    path = os.path.join(tmp_root, "gathered")
+    write_partitions(rows, path, ["home"], gather=["home"])
+    assert len(glob.glob(f"{path}/home=*/*.parquet")) == 4
+    assert spark.read.parquet(path).count() == 400
+
+
+def test_a_landing_of_many_files_is_one_batch(spark, tmp_root):
+    landing, out = os.path.join(tmp_root, "many_files"), os.path.join(tmp_root, "many_files_out")
+    scenario(spark).checkouts.repartition(6).write.parquet(landing)
+    assert landing_stream(spark, landing).isStreaming
+    assert stream_clean_orders(spark, landing, out).count() == 10
+    assert len(glob.glob(f"{out}/staged_orders_checkpoint/commits/[0-9]*")) == 1
