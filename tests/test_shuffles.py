@@ -48,6 +48,11 @@ def test_summed_subscriptions_give_the_same_customer_months(spark):
     assert not diff(spark_rows(models.customer_month), spark_rows(movements.customer_month_mrr(again)))
 
 
+def test_forecast_reads_a_stored_bridge(spark):
+    plan = catalog.mrr_forecast(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "checkouts" not in plan and "Window" not in plan
+
+
 def test_partitioned_write_gathers_rows_of_a_folder(spark, tmp_root):
     rows = spark.range(400).select((F.col("id") % 4).alias("home"), "id").repartition(20)
     path = os.path.join(tmp_root, "gathered")
