@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.money import cents, from_cents, round2
-from mrrkit.operators.movements import MOVEMENT_CTES
+from mrrkit.operators.movements import MOVEMENT_CTES, by_month
 from mrrkit.operators.sizing import broadcast_spine
 from mrrkit.operators.sqlparts import with_ctes
 
@@ -51,8 +51,9 @@ def movement_drilldown(movements: DataFrame, schedule: DataFrame, spine: DataFra
                .where("x.before <> x.after")
                .select("*", F.col("x.month").alias("reporting_month")))
     name = F.coalesce(*[F.when(F.col(column) != 0, F.lit(name)) for column, name in MOVEMENT_NAMES.items()], F.lit("none"))
-    named = movements.select("customer_id", "reporting_month", name.alias("movement"))
-    return changes.join(named, ["customer_id", "reporting_month"]).select(
+    named = by_month(movements.select("customer_id", "reporting_month", name.alias("movement")), "movement", "named")
+    moved = changes.join(named, "customer_id").withColumn("movement", F.try_element_at("named", "reporting_month"))
+    return moved.where("movement is not null").select(
         "customer_id", "reporting_month", "subscription_id", "movement", "plan_name", "number_of_licenses",
         from_cents("x.before").alias("before_mrr"), from_cents("x.after").alias("after_mrr"),
         from_cents(F.col("x.after") - F.col("x.before")).alias("change"))

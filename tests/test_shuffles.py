@@ -41,6 +41,13 @@ def test_months_of_a_customer_are_not_shuffled(spark, model):
     assert not _customer_shuffles_of_months(getattr(RevenueModels(scenario(spark)), model))
 
 
+@pytest.mark.parametrize("query", [
+    "movement_drilldown",
+])
+def test_queries_do_not_shuffle_months_by_customer(spark, query):
+    assert not _customer_shuffles_of_months(getattr(catalog, query)(spark, data_dir("sf0.001")))
+
+
 def test_summed_subscriptions_give_the_same_customer_months(spark):
     models = RevenueModels(scenario(spark))
     assert not diff(spark_rows(models.customer_month), spark_rows(movements.customer_month_mrr(models.schedule)))
