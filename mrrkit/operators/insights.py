@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import month_start
-from mrrkit.functions.money import cents, from_cents, net_revenue, ratio_percentage, round2
+from mrrkit.functions.money import DEFAULT_TERM_MONTHS, cents, from_cents, net_revenue, ratio_percentage, round2
 from mrrkit.operators.quality import ALL_MODEL_CTES as ALL_CTES
 from mrrkit.operators.revenue import subscriptions_with_users
 from mrrkit.operators.sqlparts import with_ctes
@@ -119,12 +119,34 @@ def seat_revenue_by_plan(schedule: DataFrame) -> DataFrame:
                     from_cents(F.coalesce("z", F.lit(0))).alias("zero_licence_mrr"))
 
 
-def segment_mrr_by_month(schedule: DataFrame) -> DataFrame:
-    """Scheduled MRR per month, country and each order's own plan, with customers and orders."""
-    s = schedule.where(F.col("customer_id").isNotNull())
-    return s.groupBy("reporting_month", F.coalesce("country", F.lit("Unknown")).alias("country"), "plan_name").agg(
-        from_cents(F.coalesce(F.sum(cents("monthly_mrr")), F.lit(0))).alias("mrr"),
-        F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders"))
+def segment_mrr_by_month(schedule: DataFrame, term_months: int = DEFAULT_TERM_MONTHS) -> DataFrame:
+    """Scheduled MRR per month, country and each order's own plan, with customers and orders.
+
+    Every order has the same amount in all months of its term, so the first month tells the rest. Customers and orders are
+    grouped by the start months of their terms in a segment; only these groups are spread over the months, not the orders.
+    """
+    segment = ["country", "plan_name"]
+    terms = (schedule.where(F.col("customer_id").isNotNull() & (F.col("subscription_month_number") == 0))
+             .withColumn("country", F.coalesce("country", F.lit("Unknown"))))
+
+    def distinct_by_starts(key: str) -> DataFrame:
+        starts = (terms.where(F.col(key).isNotNull()).groupBy(key, *segment)
+                  .agg(F.array_sort(F.collect_set("subscription_start_month")).alias("starts")))
+        return starts.groupBy("starts", *segment).agg(F.count(F.lit(1)).alias("n"))
+
+    def months_from(start: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(term_months - 1)), lambda n: F.add_months(start, n))
+
+    none = F.lit(None).cast("long")
+    mrr = (terms.groupBy("subscription_start_month", *segment).agg(F.sum(cents("monthly_mrr")).alias("c"))
+           .select(F.array("subscription_start_month").alias("starts"), *segment, "c", none.alias("customers"), none.alias("orders")))
+    customers = distinct_by_starts("customer_id").select("starts", *segment, none.alias("c"), F.col("n").alias("customers"), none.alias("orders"))
+    orders = distinct_by_starts("order_id").select("starts", *segment, none.alias("c"), none.alias("customers"), F.col("n").alias("orders"))
+    months = F.array_distinct(F.flatten(F.transform("starts", months_from)))
+    groups = mrr.unionByName(customers).unionByName(orders).withColumn("reporting_month", F.explode(months))
+    return groups.groupBy("reporting_month", *segment).agg(
+        from_cents(F.coalesce(F.sum("c"), F.lit(0))).alias("mrr"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"))
 
 
 def payment_timing(orders: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def test_forecast_reads_a_stored_bridge(spark):
     assert "checkouts" not in plan and "Window" not in plan
 
 
+def test_segments_are_counted_without_spreading_orders(spark):
+    plan = insights.segment_mrr_by_month(RevenueModels(scenario(spark)).schedule)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_partitioned_write_gathers_rows_of_a_folder(spark, tmp_root):
     rows = spark.range(400).select((F.col("id") % 4).alias("home"), "id").repartition(20)
     path = os.path.join(tmp_root, "gathered")
