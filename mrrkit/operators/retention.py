@@ -138,7 +138,7 @@ def cohort_customer_counts(customer_month: DataFrame, cohorts: DataFrame) -> Dat
     x = customer_month.join(cohorts.select("customer_id", "cohort_month"), "customer_id")
     x = x.withColumn("month_number", months_between_whole("reporting_month", "cohort_month"))
     g = x.groupBy("cohort_month", "month_number").agg(
-        F.count_distinct(F.when(F.col("mrr") > 0, F.col("customer_id"))).alias("active_customers"))
+        F.count_if(F.col("mrr") > 0).alias("active_customers"))
     base = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort_month"))
     return g.select("cohort_month", "month_number", "active_customers",
