@@ -122,19 +122,25 @@ def logo_churn_by_month(bridge: DataFrame) -> DataFrame:
 
 
 def churn_by_term_age(movements: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Lost and contracted MRR by customer age at the time of the loss."""
+    """Lost and contracted MRR by customer age at the time of the loss.
+
+    A customer has one movement per month and so one at each age: counting rows counts customers.
+    """
     m = movements.where((F.col("lost_mrr") < 0) | (F.col("contraction_mrr") < 0))
     x = m.join(cohorts.select("customer_id", "cohort_month"), "customer_id")
     x = x.withColumn("age", months_between_whole("reporting_month", "cohort_month"))
     return x.groupBy("age").agg(
-        F.count_distinct(F.when(F.col("lost_mrr") < 0, F.col("customer_id"))).alias("lost_customers"),
+        F.count_if(F.col("lost_mrr") < 0).alias("lost_customers"),
         from_cents(F.sum(cents("lost_mrr"))).alias("lost_mrr"),
-        F.count_distinct(F.when(F.col("contraction_mrr") < 0, F.col("customer_id"))).alias("contracting_customers"),
+        F.count_if(F.col("contraction_mrr") < 0).alias("contracting_customers"),
         from_cents(F.sum(cents("contraction_mrr"))).alias("contraction_mrr"))
 
 
 def cohort_customer_counts(customer_month: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Paying customers per cohort and age, with logo retention against the cohort's first month."""
+    """Paying customers per cohort and age, with logo retention against the cohort's first month.
+
+    A customer has one row per month and so one at each age: counting rows counts customers.
+    """
     x = customer_month.join(cohorts.select("customer_id", "cohort_month"), "customer_id")
     x = x.withColumn("month_number", months_between_whole("reporting_month", "cohort_month"))
     g = x.groupBy("cohort_month", "month_number").agg(
