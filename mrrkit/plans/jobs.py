@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import cohorts, exchange_rates, marts, slice_counts
+from mrrkit.operators import cohorts, exchange_rates, marts, revenue, slice_counts
 from mrrkit.operators.cohorts import COHORT_RETENTION_SQL
 from mrrkit.operators.marts import MONTHLY_BRIDGE_SQL
 from mrrkit.operators.quality import ALL_MODEL_CTES
@@ -46,7 +46,7 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def _stored_schedule(spark: SparkSession, sources: RawSources, out: str) -> RevenueModels:
     built = RevenueModels(sources)
     schedule = _store(spark, built.schedule, f"{out}/revenue_schedule")
-    return RevenueModels(sources, schedule=schedule)
+    return RevenueModels(sources, schedule=schedule, paid_subscriptions=revenue.scheduled_subscriptions(schedule))
 
 
 def build_mrr_movements(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
