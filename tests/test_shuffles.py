@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrkit.operators import insights, movements, revenue
-from mrrkit.plans import catalog
+from mrrkit.plans import catalog, restatement
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.tables import write_partitions
 from mrrkit.streaming.jobs import landing_stream, stream_clean_orders
@@ -88,3 +88,7 @@ def test_a_landing_of_many_files_is_one_batch(spark, tmp_root):
     assert landing_stream(spark, landing).isStreaming
     assert stream_clean_orders(spark, landing, out).count() == 10
     assert len(glob.glob(f"{out}/staged_orders_checkpoint/commits/[0-9]*")) == 1
+
+
+def test_restatement_does_not_shuffle_months_by_customer(spark):
+    assert not _customer_shuffles_of_months(restatement.late_row_restatement(spark, data_dir("sf0.001")))
