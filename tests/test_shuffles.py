@@ -52,6 +52,7 @@ def test_months_of_a_customer_are_not_shuffled(spark, model):
     "reactivations",
     "cohort_calendar_reconciliation",
     "cumulative_cohort_revenue",
+    "mrr_movements_row_grain",
 ])
 def test_queries_do_not_shuffle_months_by_customer(spark, query):
     assert not _customer_shuffles_of_months(getattr(catalog, query)(spark, data_dir("sf0.001")))
