@@ -9,11 +9,12 @@ that is built at once from everything that has landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.money import cents, from_cents
 from mrrkit.operators.revenue import SCHEDULE_COLUMNS, SCHEDULE_DDL
+from mrrkit.operators.sizing import broadcast_if_small
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS, stage_order_rows
 from mrrkit.plans.models import RevenueModels
 from mrrkit.plans.staged_store import add_batch, read_staged
@@ -35,6 +36,16 @@ def _waiting(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{store_dir}/waiting_orders", _ORDERS_DDL)
 
 
+def _first_landed(landed: DataFrame, orders: DataFrame) -> DataFrame:
+    """The landed subscriptions that ``orders`` pay for; of one that landed more than once, the first landing counts.
+
+    A landing pays for few of all subscriptions that have landed so far, so the others are left out before anything else.
+    """
+    paid = broadcast_if_small(orders.select("subscription_id").distinct())
+    first = F.min("landing").over(Window.partitionBy("subscription_id"))
+    return landed.join(paid, "subscription_id", "left_semi").withColumn("first", first).where("landing = first").drop("first")
+
+
 def land(sources: RawSources, store_dir: str, landing: str) -> None:
     """Merge one landing into the store: its ``checkouts`` and ``subscriptions``, with users and aliases as they stand.
 
@@ -45,21 +56,21 @@ def land(sources: RawSources, store_dir: str, landing: str) -> None:
     up_to = F.col("landing") <= F.lit(landing)
     this = F.col("landing") == F.lit(landing)
     write_partitions(sources.subscriptions.withColumn("landing", F.lit(landing)), f"{store_dir}/subscriptions", ["landing"])
-    subscriptions = _landed_subscriptions(spark, store_dir).where(up_to)
-    earlier = subscriptions.where(~this).select("subscription_id")
-    brought = subscriptions.where(this).join(earlier, "subscription_id", "left_anti").select("subscription_id")
-    # Of a subscription that landed more than once, the first landing counts.
-    first = subscriptions.groupBy("subscription_id").agg(F.min("landing").alias("landing"))
-    subscriptions = subscriptions.join(first, ["subscription_id", "landing"], "left_semi").drop("landing")
-
-    orders = add_batch(stage_order_rows(sources.checkouts), f"{store_dir}/staged_orders", landing)
-    alone = orders.where("subscription_id is not null").join(subscriptions, "subscription_id", "left_anti")
+    landed = _landed_subscriptions(spark, store_dir).where(up_to)
+
+    fresh = add_batch(stage_order_rows(sources.checkouts), f"{store_dir}/staged_orders", landing).where("subscription_id is not null")
+    # What earlier landings left waiting can only wait for a subscription that this one brings.
+    waited = (_waiting(spark, store_dir).where(up_to & ~this).select(*CLEAN_ORDER_COLUMNS)
+              .join(landed.where(this).select("subscription_id"), "subscription_id", "left_semi").checkpoint())
+    orders = fresh.withColumn("waited", F.lit(False)).unionByName(waited.withColumn("waited", F.lit(True)))
+    subscriptions = _first_landed(landed, orders).checkpoint()
+    placed = orders.join(subscriptions.select("subscription_id", "landing").distinct(), "subscription_id", "left").checkpoint()
+
+    alone = placed.where(F.col("landing").isNull() & ~F.col("waited"))
     write_partitions(alone.select(*CLEAN_ORDER_COLUMNS).withColumn("landing", F.lit(landing)), f"{store_dir}/waiting_orders",
                      ["landing"])
-    released = _waiting(spark, store_dir).where(up_to & ~this).join(brought, "subscription_id", "left_semi")
-    ready = orders.join(subscriptions, "subscription_id", "left_semi").select(*CLEAN_ORDER_COLUMNS).unionByName(
-        released.select(*CLEAN_ORDER_COLUMNS)).checkpoint()
-    schedule = RevenueModels(sources.replace(subscriptions=subscriptions), orders=ready).schedule
+    ready = placed.where(this | (F.col("landing").isNotNull() & ~F.col("waited"))).select(*CLEAN_ORDER_COLUMNS)
+    schedule = RevenueModels(sources.replace(subscriptions=subscriptions.drop("landing")), orders=ready).schedule
     write_partitions(schedule.withColumn("landing", F.lit(landing)), f"{store_dir}/revenue_schedule", ["landing"])
 
 

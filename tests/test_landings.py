@@ -10,7 +10,7 @@ import uuid
 import pytest
 
 from mrrkit.operators.staging import CLEAN_ORDER_COLUMNS, clean_orders
-from mrrkit.plans import order_versions
+from mrrkit.plans import landings, order_versions
 from mrrkit.plans.landings import land, landed_schedule, landing_state, waiting_orders
 from mrrkit.plans.models import RevenueModels
 from mrrkit.sources.schemas import CHECKOUTS_SCHEMA
@@ -105,6 +105,22 @@ def test_waiting_orders_are_scheduled_when_their_subscription_lands(spark, folde
     assert (state.staged_orders, state.waiting_orders, state.schedule_rows) == (10, 1, 96)
 
 
+def test_a_landing_reads_on_only_the_subscriptions_that_it_pays_for(spark, folder, monkeypatch):
+    sources = scenario(spark)
+    land(sources.replace(checkouts=sources.checkouts.where("order_id <> 'o1'")), folder, "1")
+    used = []
+
+    def models(landed, **given):
+        used.append(sorted(r.subscription_id for r in landed.subscriptions.collect()))
+        return RevenueModels(landed, **given)
+
+    monkeypatch.setattr(landings, "RevenueModels", models)
+    land(sources.replace(checkouts=sources.checkouts.where("order_id = 'o1'"), subscriptions=sources.subscriptions.where("false")),
+         folder, "2")
+    assert used == [["s1"]]
+    assert rows(landed_schedule(spark, folder)) == rows(RevenueModels(sources).schedule)
+
+
 def test_a_conflict_moves_the_earlier_order_into_quarantine(spark, folder):
     quarantine.sort_out(checkouts(spark, ("a", "s1", 10.0, 1, "2024-01-10"), ("b", None, -5.0, None, "2024-01-10")), folder)
     assert [r.order_id for r in quarantine.accepted_orders(spark, folder).collect()] == ["a"]
